@@ -60,8 +60,9 @@ def churn_probability(model: PipelineModel, df: DataFrame, keep: list[str] | Non
     """Rows of ``df`` with ``churn_probability`` = P(is_churned = 1)."""
     scored = model.transform(model_input(df))
     out = scored.withColumn("churn_probability", vector_to_array(F.col("probability"))[1])
-    cols = (keep or df.columns) + ["churn_probability"]
-    return out.select(*cols)
+    # kept columns leave with the types they came in with
+    cols = [F.col(c).cast(df.schema[c].dataType).alias(c) for c in (keep or df.columns)]
+    return out.select(*cols, "churn_probability")
 
 
 def gbt_stage_dir(spark, model_dir: str) -> str:

@@ -40,7 +40,7 @@ class TreeEnsemble:
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.col("nodeData.split.featureIndex").alias("feature"),
-            F.element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), 1).alias("threshold"),
+            F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
         )
         meta = spark.read.parquet(os.path.join(model_dir, "treesMetadata"))
         weights = {int(r[0]): float(r[1]) for r in meta.select(meta.columns[0], meta.columns[-1]).collect()}
