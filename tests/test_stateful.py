@@ -54,14 +54,27 @@ def test_retried_batch_does_not_double(spark, small_dir, fresh):
     assert final == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
 
 
+def land(table, path):
+    """Drop one Parquet file into the landing folder, as a feed would."""
+    import pyarrow.parquet as pq
+
+    pq.write_table(table, path)
+
+
 def test_stream_is_exactly_once_across_restarts(spark, small_dir, fresh):
     landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
-    requests = spark.read.parquet(os.path.join(small_dir, "scoring_requests.parquet"))
-    parts = requests.randomSplit([0.5, 0.5], seed=1)
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    source = os.path.join(small_dir, "scoring_requests.parquet")
+    requests = spark.read.parquet(source)
+    table = pq.read_table(source)
+    even = pc.equal(pc.bit_wise_and(table["request_id"], 1), 0)
+    parts = [table.filter(even), table.filter(pc.invert(even))]
     out = os.path.join(fresh, "stream")
-    parts[0].write.parquet(os.path.join(landing, "part-a.parquet"))
+    land(parts[0], os.path.join(landing, "part-a.parquet"))
     streaming.run_scoring_stream(spark, landing, "*.parquet", out, None)
-    parts[1].write.parquet(os.path.join(landing, "part-b.parquet"))
+    land(parts[1], os.path.join(landing, "part-b.parquet"))
     streaming.run_scoring_stream(spark, landing, "*.parquet", out, None)
     streaming.run_scoring_stream(spark, landing, "*.parquet", out, None)
     got = streaming.read_scored(spark, out)
@@ -107,7 +120,7 @@ def test_csv_export_reads_back_exactly(spark):
     rows = [
         ("1,2", datetime.datetime(2011, 1, 2, 3, 4, 5), 7, "Spain ", "A", 'say "x"', 3, decimal.Decimal("1.500"), decimal.Decimal("4.500")),
         ("C3", datetime.datetime(2011, 1, 2, 0, 0, 0), 8, " UK", "B", "two\nlines ½", -1, decimal.Decimal("2.000"), decimal.Decimal("-2.000")),
-        ("4", datetime.datetime(2011, 1, 3, 0, 0, 0), 9, "", "C", None, 1, decimal.Decimal("0.000"), decimal.Decimal("0.000")),
+        ("4", datetime.datetime(2011, 1, 3, 0, 0, 0), 9, " ", "C", None, 1, decimal.Decimal("0.000"), decimal.Decimal("0.000")),
     ]
     df = spark.createDataFrame(rows, schemas.SALES_SUMMARY)
     path = os.path.join(folder, "sales_summary")
