@@ -12,7 +12,13 @@ FACT_COLUMNS = ["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.dropna(subset=cols)
+    """Rows with every key present; written as IS NOT NULL filters so that
+    they reach the Parquet scan."""
+    condition = None
+    for c in cols:
+        test = F.col(c).isNotNull()
+        condition = test if condition is None else condition & test
+    return df.where(condition)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

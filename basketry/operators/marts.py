@@ -53,13 +53,15 @@ def rfm_base(facts: DataFrame) -> DataFrame:
     )
 
 
-def add_recency(rfm: DataFrame, anchor: str | None = None) -> DataFrame:
+def add_recency(rfm: DataFrame, anchor: str | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Recency in completed days to ``anchor``, or to the latest
-    LastPurchaseDate of the whole table (a one-row broadcast)."""
+    LastPurchaseDate of the whole table (a one-row broadcast).  ``latest``
+    may supply that one-row maximum computed more cheaply."""
     if anchor is not None:
         ref = F.lit(anchor).cast("timestamp_ntz")
         return rfm.withColumn("Recency", elapsed_days(F.col("LastPurchaseDate"), ref))
-    latest = rfm.agg(F.max("LastPurchaseDate").alias("__latest"))
+    if latest is None:
+        latest = rfm.agg(F.max("LastPurchaseDate").alias("__latest"))
     return (
         rfm.crossJoin(F.broadcast(latest))
         .withColumn("Recency", elapsed_days(F.col("LastPurchaseDate"), F.col("__latest")))
@@ -68,7 +70,11 @@ def add_recency(rfm: DataFrame, anchor: str | None = None) -> DataFrame:
 
 
 def rfm_recency(facts: DataFrame) -> DataFrame:
-    return add_recency(rfm_base(facts)).select(
+    """The latest purchase overall equals the largest LastPurchaseDate; it is
+    taken straight from the purchase lines (a partial aggregate to one row)
+    instead of aggregating the customers a second time."""
+    latest = exclude_returns(facts).agg(F.max("InvoiceDate").alias("__latest"))
+    return add_recency(rfm_base(facts), latest=latest).select(
         "CustomerID", "LastPurchaseDate", "Frequency", "MonetaryValue", "Recency"
     )
 
@@ -154,8 +160,9 @@ def revenue_change(monthly: DataFrame) -> DataFrame:
 def headline_kpis(rfm: DataFrame, facts: DataFrame) -> DataFrame:
     """Customers, mean recency and frequency from RFM; net revenue (returns
     included) from all clean lines."""
+    # RFM has one row per customer, so a plain count is the distinct count
     customer_side = rfm.agg(
-        F.countDistinct("CustomerID").alias("customers"),
+        F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("Recency").cast("double")).alias("avg_recency"),
         F.avg(F.col("Frequency").cast("double")).alias("avg_frequency"),
     )

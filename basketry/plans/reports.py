@@ -11,7 +11,7 @@ from basketry import schemas
 from basketry.functions import labels
 from basketry.operators import dimensions, marts
 from basketry.plans import churn_model, marts as mart_jobs, segmentation
-from basketry.plans.common import clean_lines
+from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines
 from basketry.session import workspace
 from basketry.sources import csv_exports, warehouse
 
@@ -85,3 +85,19 @@ def export_bi_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         csv_exports.write_csv(df, path)
         rows.append((name, csv_exports.read_csv(spark, path, schema).count()))
     return spark.createDataFrame(rows, "dataset string, rows bigint")
+
+
+KPI_LABELS_SQL = f"""
+WITH {CLEAN_LINES_CTE}, {RFM_BASE_CTE}, {RFM_RECENCY_CTE},
+k AS (
+    SELECT (SELECT count(*) FROM rfm_recency) AS customers,
+           (SELECT sum(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice) FROM clean) AS total_revenue,
+           (SELECT avg(CAST(Recency AS DOUBLE)) FROM rfm_recency) AS avg_recency,
+           (SELECT avg(CAST(Frequency AS DOUBLE)) FROM rfm_recency) AS avg_frequency
+)
+SELECT format('{{:,}}', customers) AS customers_label,
+       '$' || printf('%.2f', CAST(total_revenue AS DOUBLE) / 1000000.0) || 'M' AS revenue_label,
+       printf('%.1f', avg_recency) || ' days' AS recency_label,
+       printf('%.1f', avg_frequency) || ' purchases' AS frequency_label
+FROM k
+"""
