@@ -17,7 +17,12 @@ def parse_timestamp(text: Column, fmt: str = SHOP_TIMESTAMP_FORMAT) -> Column:
     setting, so a bad date fails the load instead of turning into null.
     """
     whole_seconds = F.substring(text, 1, 19)
-    parsed = F.to_timestamp_ntz(whole_seconds, F.lit(fmt))
+    if fmt == SHOP_TIMESTAMP_FORMAT:
+        # the ISO shape is checked by the pattern, so the fast built-in cast
+        # can parse it (about twice as fast as a formatter-based parse)
+        parsed = whole_seconds.cast("timestamp_ntz")
+    else:
+        parsed = F.to_timestamp_ntz(whole_seconds, F.lit(fmt))
     bad = text.isNotNull() & (~text.rlike(SHOP_TIMESTAMP_PATTERN) | parsed.isNull())
     return F.when(bad, F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), text))).otherwise(
         parsed

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.ordering import global_rank, seeded_hash
 from basketry.operators.trees import TreeEnsemble, logistic, score_margins
-from basketry.session import cut_lineage
+from basketry.session import compact, cut_lineage
 from basketry.sources import warehouse
 
 FEATURES = ["Recency", "Frequency", "MonetaryValue"]
@@ -103,27 +103,39 @@ def tune(
     trees=GRID_TREES,
     folds: int = FOLDS,
     seed: int = SEED,
-    parallelism: int = 8,
-) -> list[dict]:
+    parallelism: int = 12,
+) -> tuple[list[dict], dict]:
     """Cross-validated grid search.  For each (depth, rate) and fold one model
     with the largest tree count is fitted; smaller tree counts are its
     leading trees (boosting adds trees in order and is deterministic), so
-    their held-out margins come from the same saved trees."""
+    their held-out margins come from the same saved trees.
+
+    The same pool also fits every (depth, rate) on all training rows with
+    the largest tree count, so when that count wins no refit is needed.
+    Returns the grid rows and those full-data models by (depth, rate)."""
     spark = train.sparkSession
     with_folds = cut_lineage(assign_folds(model_input(train)))
+    n_rows = with_folds.count()
     max_trees = max(trees)
     run = os.path.join(scratch, f"tuning-{uuid.uuid4().hex[:8]}")
     jobs = list(itertools.product(depths, rates, range(folds)))
 
+    full_jobs = [(depth, rate, None) for depth, rate in itertools.product(depths, rates)]
+
     def fit_one(job):
         depth, rate, fold = job
-        model = fit(with_folds.where(F.col("fold") != fold), depth, rate, max_trees, seed)
+        if fold is None:
+            return job, fit(compact(with_folds, n_rows), depth, rate, max_trees, seed)
+        fold_train = compact(with_folds.where(F.col("fold") != fold), n_rows)
+        model = fit(fold_train, depth, rate, max_trees, seed)
         path = os.path.join(run, f"d{depth}_r{rate}_f{fold}")
         model.write().overwrite().save(path)
         return job, path
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        saved = list(pool.map(fit_one, jobs))
+        done = list(pool.map(fit_one, jobs + full_jobs))
+    saved = [d for d in done if d[0][2] is not None]
+    full_models = {(job[0], job[1]): model for job, model in done if job[2] is None}
 
     scored_parts = []
     for (depth, rate, fold), path in saved:
@@ -159,4 +171,4 @@ def tune(
     for i, r in enumerate(rows, start=1):
         r["rank"] = i
         r["chosen"] = i == 1
-    return rows
+    return rows, {"max_trees": max_trees, "models": full_models}

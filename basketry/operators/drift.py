@@ -32,8 +32,8 @@ def ecdf_table(base: DataFrame, cur: DataFrame, col: str) -> DataFrame:
     the next distinct value (null for the last)."""
     counts = _value_counts(base, cur, col)
     ranked = global_rank(counts, [F.col("v")], running={"cb": F.col("nb"), "cc": F.col("nc")})
-    totals = counts.agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    cdf = ranked.crossJoin(F.broadcast(totals)).select(
+    totals = {"tb": counts.agg(F.sum("nb")).scalar(), "tc": counts.agg(F.sum("nc")).scalar()}
+    cdf = ranked.withColumns(totals).select(
         "rank",
         "v",
         (F.col("cb") / F.col("tb")).alias("fb"),
@@ -93,10 +93,14 @@ def category_counts(base: DataFrame, cur: DataFrame, col: str) -> DataFrame:
 def chi_square(base: DataFrame, cur: DataFrame, col: str) -> tuple[float, float]:
     """Goodness of fit of current counts to baseline shares."""
     counts = category_counts(base, cur, col)
-    totals = counts.agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"), F.count(F.lit(1)).alias("ncat"))
+    totals = {
+        "tb": counts.agg(F.sum("nb")).scalar(),
+        "tc": counts.agg(F.sum("nc")).scalar(),
+        "ncat": counts.agg(F.count(F.lit(1))).scalar(),
+    }
     expected = F.col("nb") / F.col("tb") * F.col("tc")
     row = (
-        counts.crossJoin(F.broadcast(totals))
+        counts.withColumns(totals)
         .agg(
             F.sum(F.when(F.col("nb") > 0, (F.col("nc") - expected) ** 2 / expected)).alias("s"),
             F.count_if((F.col("nb") == 0) & (F.col("nc") > 0)).alias("missing"),
@@ -130,14 +134,13 @@ def proportion_z(base: DataFrame, cur: DataFrame, flag: str) -> tuple[float, flo
 def jensen_shannon(base: DataFrame, cur: DataFrame, col: str) -> float:
     """Jensen-Shannon distance (natural log) between category shares."""
     counts = category_counts(base, cur, col)
-    totals = counts.agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    p = F.col("nb") / F.col("tb")
-    q = F.col("nc") / F.col("tc")
+    p = F.col("nb") / counts.agg(F.sum("nb")).scalar()
+    q = F.col("nc") / counts.agg(F.sum("nc")).scalar()
     m = (p + q) / 2
     term = F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0)) + F.when(
         q > 0, q * F.log(q / m)
     ).otherwise(F.lit(0.0))
-    value = counts.crossJoin(F.broadcast(totals)).agg(F.sum(term)).first()[0]
+    value = counts.agg(F.sum(term)).first()[0]
     return math.sqrt(max(0.0, (value or 0.0) / 2.0))
 
 

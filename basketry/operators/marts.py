@@ -55,18 +55,14 @@ def rfm_base(facts: DataFrame) -> DataFrame:
 
 def add_recency(rfm: DataFrame, anchor: str | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Recency in completed days to ``anchor``, or to the latest
-    LastPurchaseDate of the whole table (a one-row broadcast).  ``latest``
-    may supply that one-row maximum computed more cheaply."""
+    LastPurchaseDate of the whole table (a scalar subquery, evaluated once).
+    ``latest`` may supply that one-row maximum computed more cheaply."""
     if anchor is not None:
         ref = F.lit(anchor).cast("timestamp_ntz")
         return rfm.withColumn("Recency", elapsed_days(F.col("LastPurchaseDate"), ref))
     if latest is None:
         latest = rfm.agg(F.max("LastPurchaseDate").alias("__latest"))
-    return (
-        rfm.crossJoin(F.broadcast(latest))
-        .withColumn("Recency", elapsed_days(F.col("LastPurchaseDate"), F.col("__latest")))
-        .drop("__latest")
-    )
+    return rfm.withColumn("Recency", elapsed_days(F.col("LastPurchaseDate"), latest.scalar()))
 
 
 def rfm_recency(facts: DataFrame) -> DataFrame:
@@ -167,6 +163,6 @@ def headline_kpis(rfm: DataFrame, facts: DataFrame) -> DataFrame:
         F.avg(F.col("Frequency").cast("double")).alias("avg_frequency"),
     )
     revenue = facts.agg(F.sum(line_amount()).cast(schemas.MONEY_SUM).alias("total_revenue"))
-    return customer_side.crossJoin(revenue).select(
-        "customers", "total_revenue", "avg_recency", "avg_frequency"
+    return customer_side.select(
+        "customers", revenue.scalar().alias("total_revenue"), "avg_recency", "avg_frequency"
     )

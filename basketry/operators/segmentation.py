@@ -14,10 +14,8 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.functions.numeric import log1p_checked
 
@@ -74,7 +72,9 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int):
     return model, float(model.summary.trainingCost)
 
 
-def fit_best_kmeans(vectors: DataFrame, k: int, starts: int = DEFAULT_STARTS, seed: int = SEED, max_iter: int = MAX_ITER, parallelism: int = 4):
+def fit_best_kmeans(
+    vectors: DataFrame, k: int, starts: int = DEFAULT_STARTS, seed: int = SEED, max_iter: int = MAX_ITER, parallelism: int = 10
+):
     """Fit ``starts`` k-means runs from different seeds (concurrent Spark
     jobs) and keep the one with the lowest inertia (ties: first seed)."""
     seeds = [seed + i for i in range(starts)]
@@ -184,6 +184,11 @@ def silhouette(
         s = np.where((own_size <= 0) | ~np.isfinite(s), 0.0, s)
         return pd.DataFrame({"s": s})
 
+    # the work per customer is proportional to the reference size, so spread
+    # the customers over at least as many tasks as the cluster has cores
+    parallelism = spark.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < parallelism:
+        base = base.repartition(parallelism)
     scores = base.mapInPandas(score, "s double")
     return scores.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("customers"))
 
@@ -251,9 +256,3 @@ def segmentation_pipeline(moments, kmeans_model, renumber: dict[int, int]) -> Pi
 def centres_of(model) -> list[list[float]]:
     return [list(map(float, c)) for c in model.clusterCenters()]
 
-
-def vector_column_to_array(col: str) -> Column:
-    return vector_to_array(F.col(col))
-
-
-DOUBLE_ARRAY = T.ArrayType(T.DoubleType())

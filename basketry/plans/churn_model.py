@@ -20,7 +20,7 @@ from basketry.functions import labels
 from basketry.operators import churn, churn_model as cm, evaluation, marts, quality, scoring
 from basketry.operators.trees import shap_frame
 from basketry.plans.common import clean_lines
-from basketry.session import workspace
+from basketry.session import compact, workspace
 from basketry.sources import registry, tables, warehouse
 
 MODEL_NAME = "churn"
@@ -50,7 +50,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
     train = population.where(F.col("split") == "train")
     test = population.where(F.col("split") == "test")
 
-    grid = cm.tune(train, os.path.join(root, "scratch"))
+    grid, full = cm.tune(train, os.path.join(root, "scratch"))
     grid_df = spark.createDataFrame(
         grid,
         "max_depth int, learning_rate double, n_trees int, mean_auc double, std_auc double, rank int, chosen boolean",
@@ -58,7 +58,11 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
     warehouse.write_table(grid_df, root, TUNING_TABLE)
     best = next(r for r in grid if r["chosen"])
 
-    model = cm.fit(train, best["max_depth"], best["learning_rate"], best["n_trees"], cm.SEED)
+    if best["n_trees"] == full["max_trees"]:
+        # already fitted on all training rows inside the grid search
+        model = full["models"][(best["max_depth"], best["learning_rate"])]
+    else:
+        model = cm.fit(compact(train, train.count()), best["max_depth"], best["learning_rate"], best["n_trees"], cm.SEED)
     scored = _with_tiers(
         cm.churn_probability(model, test, ["CustomerID", "Recency", "Frequency", "MonetaryValue", "is_churned"])
     )
@@ -214,15 +218,14 @@ def score_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_customer_base(spark, data_dir)
-    total = scored.agg(F.count(F.lit(1)).alias("__all"))
+    total = scored.agg(F.count(F.lit(1))).scalar()
     return (
         scored.groupBy("risk_level")
         .agg(F.count(F.lit(1)).alias("customers"), F.avg("churn_probability").alias("mean_probability"))
-        .crossJoin(F.broadcast(total))
         .select(
             "risk_level",
             "customers",
-            (F.col("customers") / F.col("__all")).alias("share"),
+            (F.col("customers") / total).alias("share"),
             "mean_probability",
             labels.recommendation(F.col("risk_level")).alias("recommendation"),
         )

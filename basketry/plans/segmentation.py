@@ -16,7 +16,7 @@ from basketry.functions import labels, text
 from basketry.functions.numeric import round_half_even
 from basketry.operators import marts, quality, segmentation as seg
 from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines
-from basketry.session import cut_lineage, workspace
+from basketry.session import compact, cut_lineage, workspace
 from basketry.sources import personas as persona_files
 from basketry.sources import registry, tables, warehouse
 
@@ -68,7 +68,8 @@ def _fit(scaled: DataFrame, rfm: DataFrame, k: int, starts: int):
     """Best-of-``starts`` k-means with clusters renumbered by descending mean
     monetary value; returns (model, centres in new order, inertia, old id ->
     new id)."""
-    vectors = seg.as_vectors(scaled).select("CustomerID", "features").cache()
+    vectors = seg.as_vectors(scaled).select("CustomerID", "features")
+    vectors = compact(vectors, scaled.count()).cache()
     model, cost = seg.fit_best_kmeans(vectors, k, starts)
     vectors.unpersist()
     centres = seg.centres_of(model)

@@ -21,14 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "basketry.workspace"
 
-# Settings a job relies on for correct and scalable plans.  They are applied
-# only when the session has not set them itself.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-}
-
 
 def builder(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "basketry"):
     """A session builder with the settings the library is tested with."""
@@ -77,6 +69,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def compact(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer, fuller partitions for iterative algorithms that launch many
+    small jobs (boosting, k-means): task count per job then follows the data
+    size instead of the shuffle setting."""
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: the result survives lost executors and fixes
     non-deterministic choices (such as sampled range bounds) once."""
