@@ -19,12 +19,6 @@ from basketry.session import cut_lineage
 BUCKET = "__bucket"
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def global_rank(
     df: DataFrame,
     order: list[Column],
@@ -43,13 +37,15 @@ def global_rank(
     """
     groups = groups or []
     running = running or {}
-    n = _bucket_count(df, buckets)
     keyed = df
     for name, expr in running.items():
         keyed = keyed.withColumn(f"__v_{name}", expr)
-    ranged = keyed.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
-        BUCKET, F.spark_partition_id()
-    )
+    sort_key = [F.col(g) for g in groups] + list(order)
+    # without an explicit count the range exchange uses the shuffle setting
+    # and adaptive execution may merge neighbouring small ranges, which keeps
+    # bucket ids in sort order
+    ranged = keyed.repartitionByRange(buckets, *sort_key) if buckets else keyed.repartitionByRange(*sort_key)
+    ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
     ranged = cut_lineage(ranged)
 
     stats = ranged.groupBy(*groups, BUCKET).agg(

@@ -10,8 +10,13 @@ null.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry import schemas
+from basketry.sources.warehouse import exists
+
 OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -33,3 +38,18 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+
+
+def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The exported sales summary, cohort analysis and (when present) customer
+    clusters, read back with their declared schemas."""
+    layout = {
+        "sales_summary": schemas.SALES_SUMMARY,
+        "cohort_analysis": schemas.COHORT_BASE,
+        "customer_clusters": schemas.CUSTOMER_CLUSTERS,
+    }
+    return {
+        name: read_csv(spark, os.path.join(folder, name), schema)
+        for name, schema in layout.items()
+        if exists(spark, os.path.join(folder, name, "_SUCCESS"))
+    }

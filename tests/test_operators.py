@@ -177,3 +177,18 @@ def test_label_thresholds(spark):
     assert [r[0] for r in bands.select(labels.frequency_band(F.col("f"))).collect()] == [
         "1 Purchase", "2-3 Purchases", "2-3 Purchases", "4+ Purchases"
     ]
+
+
+def test_salted_dimension_join_matches_plain_join(spark):
+    from basketry.operators.joins import hot_keys, join_dimension
+
+    # one customer holds a third of the lines
+    facts = [(i, 7 if i % 3 == 0 else i % 50, float(i)) for i in range(3000)]
+    fact = spark.createDataFrame(facts, "line long, CustomerID long, amount double")
+    dim = spark.createDataFrame([(c, f"country-{c % 4}") for c in range(50)], "CustomerID long, Country string")
+    assert 7 in hot_keys(fact, "CustomerID")
+    salted = join_dimension(fact, dim, "CustomerID", broadcast_rows=0, salts=8)
+    plain = fact.join(dim, "CustomerID")
+    assert sorted(salted.select(*plain.columns).collect()) == sorted(plain.collect())
+    left = join_dimension(fact, dim.where("CustomerID != 3"), "CustomerID", how="left", broadcast_rows=0)
+    assert left.count() == fact.count()
