@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +86,14 @@ def churn_rate(labelled: DataFrame) -> DataFrame:
 
 def stratified_quota(class_sizes: dict, share: float) -> dict:
     """Rows to hold out per class: ceil(share x n) in total, each class within
-    one row of share x its size (largest remainders get the extra rows)."""
+    one row of share x its size (largest remainders get the extra rows, ties
+    to the smaller class value).  Exact fractions avoid float rounding."""
+    exact = Fraction(str(share))
     total = sum(class_sizes.values())
-    target = math.ceil(round(share * total, 9))
-    base = {c: math.floor(share * n) for c, n in class_sizes.items()}
+    target = math.ceil(exact * total)
+    base = {c: math.floor(exact * n) for c, n in class_sizes.items()}
     left = target - sum(base.values())
-    by_remainder = sorted(class_sizes, key=lambda c: (-(share * class_sizes[c] - base[c]), str(c)))
+    by_remainder = sorted(class_sizes, key=lambda c: (-(exact * class_sizes[c] - base[c]), c))
     for c in by_remainder[:left]:
         base[c] += 1
     return base

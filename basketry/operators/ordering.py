@@ -70,9 +70,11 @@ def global_rank(
 
 
 def seeded_hash(key: Column, seed: int) -> Column:
-    """A pseudo-random 64-bit value per key, the same for the same seed
-    whatever the partitioning."""
-    return F.xxhash64(F.lit(seed).cast("long"), key)
+    """A pseudo-random 60-bit value per key, the same for the same seed
+    whatever the partitioning: the first 15 hex digits of
+    md5('<seed>:<key>').  Any engine with md5 computes the same value."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
 def exact_sample(df: DataFrame, key: str, size: int, seed: int, flag: str = "__picked") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numeric import log1p_checked
+from basketry.operators.ordering import global_rank, seeded_hash
 
 RFM_FEATURES = ("Recency", "Frequency", "MonetaryValue")
 Z_COLUMNS = ("log_recency_z", "log_frequency_z", "log_monetary_z")
@@ -140,9 +141,7 @@ def silhouette(
     if total <= exact_rows:
         reference = base
     else:
-        ranked = base.withColumn("__h", F.xxhash64(F.lit(seed).cast("long"), F.col(key)))
-        from basketry.operators.ordering import global_rank
-
+        ranked = base.withColumn("__h", seeded_hash(F.col(key), seed))
         ranked = global_rank(ranked, [F.col("__h"), F.col(key)], groups=[cluster_col], rank_col="__r")
         reference = ranked.where(F.col("__r") <= per_cluster).drop("__h", "__r")
     ref = reference.toPandas()

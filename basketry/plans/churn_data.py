@@ -65,3 +65,35 @@ SELECT count(*) AS customers, sum(is_churned) AS churned,
        CAST(sum(is_churned) AS DOUBLE) / count(*) AS churn_rate
 FROM labelled
 """
+
+# A fifth of each label class is held out: floor(n_c / 5) each, plus one
+# extra row for the classes with the largest remainders (ties to the smaller
+# label) until ceil(n / 5) rows are held out in total; within a class the
+# rows with the smallest seeded md5 hash are chosen.
+STRATIFIED_SPLIT_SQL = f"""
+WITH {CHURN_TRAINING_CTE},
+sizes AS (SELECT is_churned, count(*) AS n FROM labelled GROUP BY is_churned),
+base AS (
+    SELECT is_churned, n, n // 5 AS q, n * 2 - (n // 5) * 10 AS remainder_tenths,
+           ceil((SELECT count(*) FROM labelled) / 5.0) AS target
+    FROM sizes
+),
+ordered AS (
+    SELECT *, row_number() OVER (ORDER BY remainder_tenths DESC, is_churned) AS pos,
+           sum(q) OVER () AS assigned
+    FROM base
+),
+quota AS (
+    SELECT is_churned, q + CASE WHEN pos <= target - assigned THEN 1 ELSE 0 END AS quota FROM ordered
+),
+ranked AS (
+    SELECT CustomerID, is_churned,
+           row_number() OVER (
+               PARTITION BY is_churned
+               ORDER BY ('0x' || substr(md5('42:' || CAST(CustomerID AS VARCHAR)), 1, 15))::BIGINT, CustomerID
+           ) AS rn
+    FROM labelled
+)
+SELECT r.CustomerID, r.is_churned, CASE WHEN r.rn <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quota q USING (is_churned)
+"""

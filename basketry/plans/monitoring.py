@@ -207,3 +207,23 @@ DRIFT_WASSERSTEIN_SQL = (
     + "UNION ALL"
     + _WASSERSTEIN_ONE.format(col="MonetaryValue")
 )
+
+# Seeded hash of a customer id: the first 15 hex digits of md5('<seed>:<id>').
+_SEEDED_HASH_SQL = "('0x' || substr(md5('42:' || CAST(CustomerID AS VARCHAR)), 1, 15))::BIGINT"
+
+HALF_SAMPLE_SPLIT_SQL = f"""
+WITH {CLEAN_LINES_CTE}, {RFM_BASE_CTE},
+r AS (
+    SELECT CustomerID,
+           row_number() OVER (ORDER BY {_SEEDED_HASH_SQL}, CustomerID) AS rn,
+           count(*) OVER () AS n
+    FROM rfm
+),
+k AS (
+    SELECT DISTINCT n,
+           CASE WHEN n % 2 = 0 OR (n // 2) % 2 = 0 THEN n // 2 ELSE n // 2 + 1 END AS half
+    FROM r
+)
+SELECT r.CustomerID, CASE WHEN r.rn <= k.half THEN 'baseline' ELSE 'current' END AS sample
+FROM r JOIN k ON r.n = k.n
+"""

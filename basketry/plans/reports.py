@@ -38,7 +38,9 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     rfm = marts.rfm_recency(clean)
     country = dimensions.customer_dimension(clean)
     segments = segmentation.current_segments(spark, data_dir)
-    personas = segmentation.personas_for(segments, segmentation.current_profiles(spark, data_dir))
+    personas = segmentation.personas_for(segments, segmentation.current_profiles(spark, data_dir)).select(
+        "CustomerID", "Cluster", "Persona"
+    )
     risk = churn_model.score_customer_base(spark, data_dir).select("CustomerID", "churn_probability", "risk_level")
     joined = (
         rfm.join(country, "CustomerID", "left")

@@ -186,7 +186,8 @@ def profiles(segments: DataFrame, texts: DataFrame | None) -> DataFrame:
         supplied = texts.select(
             F.col("cluster_id").alias("Cluster"), text.clean_persona_text(F.col("persona_text")).alias("supplied")
         )
-        centroids = centroids.join(F.broadcast(supplied), "Cluster", "left")
+        # both sides are a handful of rows; adaptive execution broadcasts them
+        centroids = centroids.join(supplied, "Cluster", "left")
         persona = F.coalesce(F.col("supplied"), rule)
     else:
         persona = rule
@@ -213,22 +214,21 @@ def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personas_for(segments: DataFrame, profile_rows: DataFrame) -> DataFrame:
-    """Persona name per customer from its cluster's profile; the static names
-    only when there are no profiles at all."""
+    """Segment rows with the persona name of their cluster's profile; the
+    static names only when there are no profiles at all."""
     names = profile_rows.select(
         "Cluster", text.persona_name_part(F.col("Persona"), F.col("Cluster")).alias("Persona")
     )
     has_profiles = profile_rows.limit(1).count() > 0
     if not has_profiles:
-        return segments.select("CustomerID", "Cluster", labels.static_persona(F.col("Cluster")).alias("Persona"))
-    # one row per cluster: bounded by k
-    return segments.select("CustomerID", "Cluster").join(F.broadcast(names), "Cluster", "left").select(
-        "CustomerID", "Cluster", "Persona"
-    )
+        return segments.withColumn("Persona", labels.static_persona(F.col("Cluster")))
+    # profiles hold one row per cluster, so the broadcast side is bounded by k
+    return segments.join(F.broadcast(names), "Cluster", "left")
 
 
 def attach_personas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return personas_for(current_segments(spark, data_dir), current_profiles(spark, data_dir))
+    named = personas_for(current_segments(spark, data_dir), current_profiles(spark, data_dir))
+    return named.select("CustomerID", "Cluster", "Persona")
 
 
 def frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +237,9 @@ def frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = current_segments(spark, data_dir)
-    named = personas_for(segments, current_profiles(spark, data_dir)).select("CustomerID", "Persona")
+    named = personas_for(current_segments(spark, data_dir), current_profiles(spark, data_dir))
     return (
-        segments.join(named, "CustomerID")
-        .where(F.col("Persona").isNotNull())
+        named.where(F.col("Persona").isNotNull())
         .select("CustomerID", "Persona", labels.frequency_band(F.col("Frequency")).alias("FreqBin"), "MonetaryValue")
     )
 

@@ -42,3 +42,28 @@ def test_rule_scorer_and_tiers(spark):
         (8, "missing monetary_value"),
         (8, "missing monetary_value"),
     ]
+
+
+def test_persona_names_from_profiles_and_static_fallback(spark):
+    from basketry.plans.segmentation import personas_for, profiles
+
+    segments = spark.createDataFrame(
+        [(1, 0, 10, 9, 500.0), (2, 1, 200, 1, 20.0), (3, 2, 30, 2, 40.0), (4, 5, 60, 3, 90.0)],
+        "CustomerID long, Cluster int, Recency long, Frequency long, MonetaryValue double",
+    )
+    # persona texts made up for the test
+    texts = spark.createDataFrame(
+        [(0, "```\n [Big Fans] : love us\n```"), (1, None), (9, "[Ghost]: no such cluster")],
+        "cluster_id int, persona_text string",
+    )
+    rows = {r.Cluster: r for r in profiles(segments, texts).collect()}
+    assert set(rows) == {0, 1, 2, 5}
+    assert rows[0].Persona == "\n [Big Fans] : love us\n"
+    assert rows[1].Persona.startswith("[At Risk / Lost]: ")
+    assert rows[2].Persona.startswith("[New / Promising]: ")
+    assert rows[5].Persona.startswith("[Loyal Customers]: ")
+    named = {r.CustomerID: r.Persona for r in personas_for(segments, profiles(segments, texts)).collect()}
+    assert named == {1: "Big Fans", 2: "At Risk / Lost", 3: "New / Promising", 4: "Loyal Customers"}
+    empty = spark.createDataFrame([], "Cluster int, Persona string")
+    static = {r.CustomerID: r.Persona for r in personas_for(segments, empty).collect()}
+    assert static == {1: "Champions", 2: "Lost / At risk", 3: "New / Promising", 4: None}
