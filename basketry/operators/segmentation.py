@@ -125,10 +125,10 @@ def silhouette(
 ) -> DataFrame:
     """Mean Euclidean silhouette over all customers.
 
-    Every customer is scored against a reference set broadcast to the tasks:
+    Every customer is scored against a comparison set broadcast to the tasks:
     all customers when there are at most ``exact_rows`` (exact result),
     otherwise a seeded sample of ``per_cluster`` members of each cluster,
-    which estimates each mean distance with a small error.  The reference
+    which estimates each mean distance with a small error.  The comparison
     set is bounded by construction; distances are computed in NumPy per
     Arrow batch, never as joined pairs.
     """
@@ -139,12 +139,12 @@ def silhouette(
     total = sum(sizes.values())
     base = points.select(key, cluster_col, *cols)
     if total <= exact_rows:
-        reference = base
+        comparison = base
     else:
         ranked = base.withColumn("__h", seeded_hash(F.col(key), seed))
         ranked = global_rank(ranked, [F.col("__h"), F.col(key)], groups=[cluster_col], rank_col="__r")
-        reference = ranked.where(F.col("__r") <= per_cluster).drop("__h", "__r")
-    ref = reference.toPandas()
+        comparison = ranked.where(F.col("__r") <= per_cluster).drop("__h", "__r")
+    ref = comparison.toPandas()
     ref_keys = ref[key].to_numpy()
     ref_labels = ref[cluster_col].to_numpy()
     ref_xyz = ref[list(cols)].to_numpy(dtype=float)
@@ -156,7 +156,7 @@ def silhouette(
         r_keys, r_labels, r_xyz, labs, r_counts = shared.value
         onehot = (r_labels[:, None] == labs[None, :]).astype(float)
         for batch in batches:
-            # small chunks keep the chunk x reference distance block in memory
+            # small chunks keep the chunk x comparison distance block in memory
             for start in range(0, len(batch), 64):
                 pdf = batch.iloc[start : start + 64]
                 yield _chunk_scores(pdf, r_keys, r_xyz, onehot, labs, r_counts)
@@ -183,7 +183,7 @@ def silhouette(
         s = np.where((own_size <= 0) | ~np.isfinite(s), 0.0, s)
         return pd.DataFrame({"s": s})
 
-    # the work per customer is proportional to the reference size, so spread
+    # the work per customer is proportional to the comparison set size, so spread
     # the customers over at least as many tasks as the cluster has cores
     parallelism = spark.sparkContext.defaultParallelism
     if base.rdd.getNumPartitions() < parallelism:
