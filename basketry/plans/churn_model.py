@@ -20,7 +20,7 @@ from basketry.functions import labels
 from basketry.operators import churn, churn_model as cm, evaluation, marts, quality, scoring
 from basketry.operators.trees import shap_frame
 from basketry.plans.common import clean_lines
-from basketry.session import compact, workspace
+from basketry.session import compact, cut_lineage, workspace
 from basketry.sources import registry, tables, warehouse
 
 MODEL_NAME = "churn"
@@ -122,7 +122,7 @@ def train_churn_gbt(
     spark: SparkSession, data_dir: str, max_depth: int = 3, learning_rate: float = 0.1, n_trees: int = 50
 ) -> DataFrame:
     """One boosted-tree fit with given parameters, scored on the test customers."""
-    population = _population(spark, data_dir, churn.DEFAULT_CUTOFF).cache()
+    population = cut_lineage(_population(spark, data_dir, churn.DEFAULT_CUTOFF))
     model = cm.fit(population.where(F.col("split") == "train"), max_depth, learning_rate, n_trees, cm.SEED)
     test = population.where(F.col("split") == "test")
     return cm.churn_probability(model, test, ["CustomerID", "is_churned"])

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from basketry.operators import churn, dimensions, drift, marts, quality
 from basketry.operators.ordering import exact_sample, round_half_even_int
 from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, clean_lines
-from basketry.session import workspace
+from basketry.session import cut_lineage, workspace
 from basketry.sources import warehouse
 
 # Purchases before this date form the baseline sample of the drift tests,
@@ -57,7 +57,8 @@ def stand_in_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     before the boundary (baseline) and on or after it (current)."""
     clean = clean_lines(spark, data_dir)
     parts = churn.split_window_features(clean, STAND_IN_BOUNDARY)
-    parts = parts.join(dimensions.customer_dimension(clean), "CustomerID", "left").cache()
+    # materialised once: every test reads both samples several times
+    parts = cut_lineage(parts.join(dimensions.customer_dimension(clean), "CustomerID", "left"))
     base = parts.where(F.col("freq_before") > 0).select(
         "CustomerID",
         F.col("freq_before").cast("double").alias("Frequency"),

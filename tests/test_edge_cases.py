@@ -117,3 +117,21 @@ def test_fractional_seconds_are_cut_not_rounded(spark):
     spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS).write.parquet(os.path.join(folder, "invoice_lines.parquet"))
     got = marts.rfm_base(spark, folder).first()
     assert got.LastPurchaseDate == datetime.datetime(2011, 6, 10, 9, 0, 0)
+
+
+def test_sales_summary_through_salted_joins(spark, small_dir):
+    """Forcing the shuffle path (no broadcast) gives the same rows."""
+    from basketry.operators import dimensions
+    from basketry.operators import marts as mart_ops
+    from basketry.plans.common import clean_lines
+    from conftest import assert_same_as_sql
+
+    clean = clean_lines(spark, small_dir)
+    result = mart_ops.sales_summary(
+        clean,
+        dimensions.customer_dimension(clean),
+        dimensions.product_dimension(clean),
+        broadcast_rows=0,
+        salts=4,
+    )
+    assert_same_as_sql(result, small_dir, marts.SALES_SUMMARY_SQL)
