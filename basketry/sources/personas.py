@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from basketry.sources.warehouse import write_text
+
 PERSONAS_SCHEMA = T.StructType(
     [T.StructField("cluster_id", T.IntegerType()), T.StructField("persona_text", T.StringType())]
 )
@@ -25,9 +27,10 @@ def personas_object(df: DataFrame, id_col: str = "cluster_id", text_col: str = "
 
 
 def export_personas_json(df: DataFrame, path: str, id_col: str = "cluster_id", text_col: str = "persona_text") -> str:
-    personas_object(df, id_col, text_col).coalesce(1).write.mode("overwrite").option(
-        "encoding", "UTF-8"
-    ).text(path)
+    """Write the object as one UTF-8 file.  The object has one member per
+    segment, so the single aggregated string is small."""
+    text = personas_object(df, id_col, text_col).first()[0]
+    write_text(df.sparkSession, path, text if text is not None else "{}")
     return path
 
 
