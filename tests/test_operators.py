@@ -192,3 +192,21 @@ def test_salted_dimension_join_matches_plain_join(spark):
     assert sorted(salted.select(*plain.columns).collect()) == sorted(plain.collect())
     left = join_dimension(fact, dim.where("CustomerID != 3"), "CustomerID", how="left", broadcast_rows=0)
     assert left.count() == fact.count()
+
+
+def test_round_half_even_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False, allow_infinity=False))
+    def collect(v):
+        values.append(v)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for digits in (1, 2):
+        got = [r[0] for r in df.select(round_half_even(F.col("x"), digits)).collect()]
+        assert got == [round(v, digits) for v in values]
