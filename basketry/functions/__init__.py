@@ -1,0 +1 @@
+"""Column expressions: dates, numbers, business labels and persona text."""

@@ -1,0 +1,3 @@
+"""DataFrame -> DataFrame building blocks: cleaning, dimensions, marts,
+joins, global ordering, data contracts, drift tests, segmentation, churn
+modelling, evaluation, tree explanations and scoring."""

@@ -1,0 +1,2 @@
+"""Readers and writers: input tables, workspace tables, CSV exports, the
+persona JSON file and the model registry."""
