@@ -91,7 +91,7 @@ def grouped_auc(scored: DataFrame, groups: list[str], label: str, score: str) ->
     ranked = global_rank(per_score, [F.col("s")], groups=groups, running={"neg_upto": F.col("neg")})
     pairs = F.col("pos") * (F.col("neg_upto") - F.col("neg")) + F.lit(0.5) * F.col("pos") * F.col("neg")
     return ranked.groupBy(*groups).agg(
-        (F.sum(pairs.cast("double")) / (F.sum("pos").cast("double") * F.sum("neg").cast("double"))).alias("auc")
+        F.try_divide(F.sum(pairs.cast("double")), F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc")
     )
 
 

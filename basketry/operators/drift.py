@@ -36,8 +36,8 @@ def ecdf_table(base: DataFrame, cur: DataFrame, col: str) -> DataFrame:
     cdf = ranked.withColumns(totals).select(
         "rank",
         "v",
-        (F.col("cb") / F.col("tb")).alias("fb"),
-        (F.col("cc") / F.col("tc")).alias("fc"),
+        F.try_divide(F.col("cb"), F.col("tb")).alias("fb"),
+        F.try_divide(F.col("cc"), F.col("tc")).alias("fc"),
         "tb",
         "tc",
     )
@@ -98,11 +98,11 @@ def chi_square(base: DataFrame, cur: DataFrame, col: str) -> tuple[float, float]
         "tc": counts.agg(F.sum("nc")).scalar(),
         "ncat": counts.agg(F.count(F.lit(1))).scalar(),
     }
-    expected = F.col("nb") / F.col("tb") * F.col("tc")
+    expected = F.try_divide(F.col("nb"), F.col("tb")) * F.col("tc")
     row = (
         counts.withColumns(totals)
         .agg(
-            F.sum(F.when(F.col("nb") > 0, (F.col("nc") - expected) ** 2 / expected)).alias("s"),
+            F.sum(F.when(F.col("nb") > 0, F.try_divide((F.col("nc") - expected) ** 2, expected))).alias("s"),
             F.count_if((F.col("nb") == 0) & (F.col("nc") > 0)).alias("missing"),
             F.max("ncat").alias("ncat"),
         )
@@ -134,8 +134,8 @@ def proportion_z(base: DataFrame, cur: DataFrame, flag: str) -> tuple[float, flo
 def jensen_shannon(base: DataFrame, cur: DataFrame, col: str) -> float:
     """Jensen-Shannon distance (natural log) between category shares."""
     counts = category_counts(base, cur, col)
-    p = F.col("nb") / counts.agg(F.sum("nb")).scalar()
-    q = F.col("nc") / counts.agg(F.sum("nc")).scalar()
+    p = F.try_divide(F.col("nb"), counts.agg(F.sum("nb")).scalar())
+    q = F.try_divide(F.col("nc"), counts.agg(F.sum("nc")).scalar())
     m = (p + q) / 2
     term = F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0)) + F.when(
         q > 0, q * F.log(q / m)

@@ -169,7 +169,9 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     long = joined.select(F.explode(pairs).alias("p")).select("p.*")
-    stats = long.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"), F.corr("x", "phi").alias("c"))
+    # correlation written out so that a constant column gives null, not an error
+    correlation = F.try_divide(F.covar_pop("x", "phi"), F.stddev_pop("x") * F.stddev_pop("phi"))
+    stats = long.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"), correlation.alias("c"))
     direction = (
         F.when(F.col("c").isNull() | F.isnan("c"), F.lit("none"))
         .when(F.col("c") > 0, F.lit("positive"))
