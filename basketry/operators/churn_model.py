@@ -167,7 +167,11 @@ def tune(
         mean = sum(values) / len(values) if values else float("nan")
         std = (sum((v - mean) ** 2 for v in values) / len(values)) ** 0.5 if values else float("nan")
         rows.append({"max_depth": key[0], "learning_rate": key[1], "n_trees": key[2], "mean_auc": mean, "std_auc": std})
-    rows.sort(key=lambda r: (-(r["mean_auc"] if r["mean_auc"] == r["mean_auc"] else -1.0), r["learning_rate"], r["max_depth"], r["n_trees"]))
+    def order(r):
+        mean = r["mean_auc"] if r["mean_auc"] == r["mean_auc"] else -1.0
+        return (-mean, r["learning_rate"], r["max_depth"], r["n_trees"])
+
+    rows.sort(key=order)
     for i, r in enumerate(rows, start=1):
         r["rank"] = i
         r["chosen"] = i == 1

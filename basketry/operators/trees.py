@@ -136,7 +136,9 @@ class TreeEnsemble:
         return 2.0 * v[frozenset()], 2.0 * phi
 
 
-def score_margins(df: DataFrame, ensemble: TreeEnsemble, feature_cols: list[str], prefixes: list[int], keep: list[str]) -> DataFrame:
+def score_margins(
+    df: DataFrame, ensemble: TreeEnsemble, feature_cols: list[str], prefixes: list[int], keep: list[str]
+) -> DataFrame:
     """Margins of the first n trees, for each n in ``prefixes``, per row."""
     shared = df.sparkSession.sparkContext.broadcast(ensemble)
     out_cols = [f"margin_{n}" for n in prefixes]

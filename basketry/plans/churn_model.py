@@ -26,6 +26,16 @@ from basketry.sources import registry, tables, warehouse
 MODEL_NAME = "churn"
 TUNING_TABLE = "churn_tuning"
 SHAP_NAMES = ["shap_recency", "shap_frequency", "shap_monetary"]
+TEST_COLUMNS = [
+    "CustomerID",
+    "Recency",
+    "Frequency",
+    "MonetaryValue",
+    "is_churned",
+    "churn_probability",
+    "churn_prediction",
+    "risk_level",
+]
 
 
 def _population(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
@@ -77,13 +87,17 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
 
     warehouse.write_table(scored, root, f"churn_test_scores_v{version}")
     warehouse.write_table(
-        spark.createDataFrame([(version, *metrics.values())], "version int, roc_auc double, precision double, recall double, f1 double"),
+        spark.createDataFrame(
+            [(version, *metrics.values())],
+            "version int, roc_auc double, precision double, recall double, f1 double",
+        ),
         root,
         "churn_test_metrics",
         mode="append",
     )
-    warehouse.write_table(evaluation.confusion_matrix(scored).withColumn("version", F.lit(version)), root, "churn_confusion_matrix")
-    warehouse.write_table(evaluation.cumulative_gains(scored).withColumn("version", F.lit(version)), root, "churn_gains")
+    tagged = F.lit(version).alias("version")
+    warehouse.write_table(evaluation.confusion_matrix(scored).select("*", tagged), root, "churn_confusion_matrix")
+    warehouse.write_table(evaluation.cumulative_gains(scored).select("*", tagged), root, "churn_gains")
     importances = model.stages[-1].featureImportances.toArray().tolist()
     warehouse.write_table(
         spark.createDataFrame(list(zip(cm.FEATURES, map(float, importances))), "feature string, importance double"),
@@ -91,7 +105,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
         "churn_feature_importance",
     )
     return warehouse.read_table(spark, root, f"churn_test_scores_v{version}").select(
-        "CustomerID", "Recency", "Frequency", "MonetaryValue", "is_churned", "churn_probability", "churn_prediction", "risk_level"
+        *TEST_COLUMNS
     )
 
 
