@@ -104,6 +104,7 @@ def tune(
     folds: int = FOLDS,
     seed: int = SEED,
     parallelism: int = 12,
+    full_fits: bool = True,
 ) -> tuple[list[dict], dict]:
     """Cross-validated grid search.  For each (depth, rate) and fold one model
     with the largest tree count is fitted; smaller tree counts are its
@@ -120,7 +121,7 @@ def tune(
     run = os.path.join(scratch, f"tuning-{uuid.uuid4().hex[:8]}")
     jobs = list(itertools.product(depths, rates, range(folds)))
 
-    full_jobs = [(depth, rate, None) for depth, rate in itertools.product(depths, rates)]
+    full_jobs = [(depth, rate, None) for depth, rate in itertools.product(depths, rates)] if full_fits else []
 
     def fit_one(job):
         depth, rate, fold = job
