@@ -137,7 +137,8 @@ def train_churn_gbt(
 ) -> DataFrame:
     """One boosted-tree fit with given parameters, scored on the test customers."""
     population = cut_lineage(_population(spark, data_dir, churn.DEFAULT_CUTOFF))
-    model = cm.fit(population.where(F.col("split") == "train"), max_depth, learning_rate, n_trees, cm.SEED)
+    train = population.where(F.col("split") == "train")
+    model = cm.fit(compact(train, train.count()), max_depth, learning_rate, n_trees, cm.SEED)
     test = population.where(F.col("split") == "test")
     return cm.churn_probability(model, test, ["CustomerID", "is_churned"])
 
