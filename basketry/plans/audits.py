@@ -8,6 +8,9 @@
   than one country, with the first-seen country the dimension keeps.
 * ``batch_redeliveries`` -- per delivery batch, lines that repeat a line of an
   earlier batch exactly (the feed delivers at least once).
+* ``batch_lateness`` -- per delivery batch, lines dated before the previous
+  batch landed (they could have come earlier) and lines dated within the
+  period the full extract already covers.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.functions.dates import month_label, month_start, period_index
+from basketry.functions.dates import month_label, month_start, parse_timestamp, period_index
 from basketry.operators import dimensions
 from basketry.operators.cleaning import line_amount
 from basketry.plans.common import CLEAN_LINES_CTE, clean_lines
@@ -111,6 +114,33 @@ def batch_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: lines; late_lines, dated before the previous batch landed;
+    backlog_lines, dated on or before the last line of the full extract.
+
+    Shop dates carry no zone; they are compared with landing times as UTC
+    wall-clock times.  The batch table has one row per batch, so its window
+    and broadcast are small.
+    """
+    lines = tables.invoice_increments(spark, data_dir).select(
+        "BatchId", parse_timestamp(F.col("InvoiceDate")).alias("InvoiceDate"), "LoadedAt"
+    )
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    batches = lines.groupBy("BatchId").agg(F.min("LoadedAt").alias("loaded"))
+    previous = F.lag("loaded").over(Window.orderBy("BatchId"))
+    batches = batches.select(
+        "BatchId",
+        F.convert_timezone(F.lit(session_zone), F.lit("UTC"), previous.cast("timestamp_ntz")).alias("previous_landed"),
+    )
+    extract_end = clean_lines(spark, data_dir).agg(F.max("InvoiceDate")).scalar()
+    flagged = lines.join(F.broadcast(batches), "BatchId")
+    return flagged.groupBy("BatchId").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("InvoiceDate") < F.col("previous_landed")).cast("long").alias("late_lines"),
+        F.count_if(F.col("InvoiceDate") <= extract_end).cast("long").alias("backlog_lines"),
+    )
+
+
 COHORT_REVENUE_SQL = f"""
 WITH {CLEAN_LINES_CTE},
 cohort AS (
@@ -163,3 +193,20 @@ WITH l AS (
 SELECT BatchId, count(*) AS lines, count(*) FILTER (WHERE BatchId > first_batch) AS redelivered_lines
 FROM l GROUP BY BatchId
 """
+
+BATCH_LATENESS_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+lines AS (
+    SELECT BatchId, CAST(substr(InvoiceDate, 1, 19) AS TIMESTAMP) AS InvoiceDate, LoadedAt
+    FROM invoice_increments
+),
+batches AS (
+    SELECT BatchId, timezone('UTC', lag(min(LoadedAt)) OVER (ORDER BY BatchId)) AS previous_landed
+    FROM lines GROUP BY BatchId
+)
+SELECT l.BatchId, count(*) AS lines,
+       count(*) FILTER (WHERE l.InvoiceDate < b.previous_landed) AS late_lines,
+       count(*) FILTER (WHERE l.InvoiceDate <= (SELECT max(InvoiceDate) FROM clean)) AS backlog_lines
+FROM lines l JOIN batches b USING (BatchId)
+GROUP BY l.BatchId
+"""
