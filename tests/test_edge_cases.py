@@ -13,6 +13,7 @@ from basketry.plans import churn_data, marts
 
 D = decimal.Decimal
 
+# invoice lines made up for the test:
 # (InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country)
 LINES = [
     ("1001", "A", "Mug", 2, "2011-06-10 09:00:00", D("5.00"), 1.0, "UK"),
