@@ -11,6 +11,10 @@
 * ``batch_lateness`` -- per delivery batch, lines dated before the previous
   batch landed (they could have come earlier) and lines dated within the
   period the full extract already covers.
+* ``country_revenue`` -- per customer country (first-seen): customers,
+  invoices, net revenue and its share of the total.
+* ``top_products`` -- the k products with the highest net revenue, with
+  their first-seen description.
 """
 
 from __future__ import annotations
@@ -141,6 +145,44 @@ def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per customer country, each customer counted under its
+    first-seen country.  Lines are summed per customer first (partial
+    aggregates), so the country lookup joins one row per customer."""
+    clean = clean_lines(spark, data_dir)
+    per_customer = clean.groupBy("CustomerID", "InvoiceNo").agg(F.sum(line_amount()).alias("net")).groupBy(
+        "CustomerID"
+    ).agg(F.count(F.lit(1)).alias("invoices"), F.sum("net").alias("net"))
+    countries = dimensions.customer_dimension(clean)
+    by_country = per_customer.join(countries, "CustomerID").groupBy("Country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("invoices").cast("long").alias("invoices"),
+        F.sum("net").cast(schemas.MONEY_SUM).alias("net_revenue"),
+    )
+    total = clean.agg(F.sum(line_amount())).scalar()
+    return by_country.withColumn(
+        "revenue_share", F.try_divide(F.col("net_revenue").cast("double"), total.cast("double"))
+    )
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k stock codes with the highest net revenue (ties by code), with
+    rank, description, units and revenue.  A top-k report: the limit is the
+    feature, and Spark keeps a k-row heap per partition instead of sorting."""
+    clean = clean_lines(spark, data_dir)
+    per_product = clean.groupBy("StockCode").agg(
+        F.sum("Quantity").cast("long").alias("units"),
+        F.sum(line_amount()).cast(schemas.MONEY_SUM).alias("net_revenue"),
+    )
+    top = per_product.orderBy(F.col("net_revenue").desc(), F.col("StockCode").asc()).limit(k)
+    named = top.join(dimensions.product_dimension(clean), "StockCode", "left")
+    # at most k rows remain, so one ordered window over them is small
+    order = Window.orderBy(F.col("net_revenue").desc(), F.col("StockCode").asc())
+    return named.select(
+        F.row_number().over(order).cast("int").alias("rank"), "StockCode", "Description", "units", "net_revenue"
+    )
+
+
 COHORT_REVENUE_SQL = f"""
 WITH {CLEAN_LINES_CTE},
 cohort AS (
@@ -210,3 +252,43 @@ SELECT l.BatchId, count(*) AS lines,
 FROM lines l JOIN batches b USING (BatchId)
 GROUP BY l.BatchId
 """
+
+COUNTRY_REVENUE_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+first_country AS (
+    SELECT CustomerID, arg_min(Country, (InvoiceDate, InvoiceNo, Country)) AS Country
+    FROM clean GROUP BY CustomerID
+),
+per_customer AS (
+    SELECT CustomerID, count(DISTINCT InvoiceNo) AS invoices,
+           sum(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice) AS net
+    FROM clean GROUP BY CustomerID
+)
+SELECT f.Country, count(*) AS customers, sum(p.invoices) AS invoices,
+       CAST(sum(p.net) AS DECIMAL(38,3)) AS net_revenue,
+       CAST(sum(p.net) AS DOUBLE)
+           / CAST((SELECT sum(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice) FROM clean) AS DOUBLE) AS revenue_share
+FROM per_customer p JOIN first_country f USING (CustomerID)
+GROUP BY f.Country
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+per_product AS (
+    SELECT StockCode, sum(Quantity) AS units,
+           CAST(sum(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice) AS DECIMAL(38,3)) AS net_revenue
+    FROM clean GROUP BY StockCode
+),
+described AS (
+    SELECT StockCode, Description,
+           row_number() OVER (PARTITION BY StockCode
+                              ORDER BY InvoiceDate, InvoiceNo, Description NULLS LAST) AS rn
+    FROM clean
+),
+ranked AS (
+    SELECT p.*, row_number() OVER (ORDER BY net_revenue DESC, StockCode) AS rank FROM per_product p
+)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.StockCode, d.Description, r.units, r.net_revenue
+FROM ranked r JOIN described d ON d.StockCode = r.StockCode AND d.rn = 1
+WHERE r.rank <= 20
+"""
