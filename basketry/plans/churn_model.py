@@ -143,6 +143,43 @@ def train_churn_gbt(
     return cm.churn_probability(model, test, ["CustomerID", "is_churned"])
 
 
+# Cutoffs of the backtest: quarterly steps up to the default cutoff.
+BACKTEST_CUTOFFS = ("2011-03-01 00:00:00", "2011-06-01 00:00:00", "2011-09-01 00:00:00")
+
+
+def churn_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs=BACKTEST_CUTOFFS,
+    max_depth: int = 3,
+    learning_rate: float = 0.1,
+    n_trees: int = 50,
+) -> DataFrame:
+    """Does the churn model hold over time?  For each cutoff: the churn
+    population and rate, then boosted trees with fixed parameters fitted on
+    four fifths and scored by exact ROC AUC on the held-out fifth.  The fits
+    run as concurrent Spark jobs; only one row per cutoff reaches the
+    driver."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    clean = clean_lines(spark, data_dir)
+
+    def one(cutoff):
+        labelled = churn.training_set(clean, cutoff)
+        population = cut_lineage(churn.stratified_split(labelled, "is_churned", "CustomerID", 0.2, cm.SEED))
+        rate = churn.churn_rate(population).first()
+        train = population.where(F.col("split") == "train")
+        model = cm.fit(compact(train, train.count()), max_depth, learning_rate, n_trees, cm.SEED)
+        test = population.where(F.col("split") == "test")
+        auc = evaluation.roc_auc(cm.churn_probability(model, test, ["CustomerID", "is_churned"])).first()
+        return (cutoff, rate["customers"], rate["churn_rate"], auc["positives"] + auc["negatives"], auc["auc"])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
+        rows = list(pool.map(one, cutoffs))
+    schema = "cutoff string, customers bigint, churn_rate double, test_customers bigint, auc double"
+    return spark.createDataFrame(rows, schema)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(test_scores(spark, data_dir))
 

@@ -70,3 +70,13 @@ def test_scoring_jobs(spark, small_dir, trained):
     registry = churn_model.model_registry(spark, small_dir).toPandas()
     assert set(registry.model_name) == {"churn", "segmentation"}
     assert not math.isnan(registry[registry.model_name == "churn"].metrics.iloc[0]["roc_auc"])
+
+
+def test_backtest_rows_follow_the_churn_population(spark, small_dir):
+    rows = churn_model.churn_backtest(spark, small_dir, n_trees=5).collect()
+    assert [r.cutoff for r in rows] == list(churn_model.BACKTEST_CUTOFFS)
+    for r in rows:
+        rate = churn_data.churn_rate(spark, small_dir, r.cutoff).first()
+        assert (r.customers, r.churn_rate) == (rate.customers, rate.churn_rate)
+        assert r.test_customers == math.ceil(0.2 * r.customers)
+        assert r.auc is None or 0.0 <= r.auc <= 1.0
