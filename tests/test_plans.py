@@ -46,3 +46,15 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, partitions):
     spread = clean_transactions(raw.repartition(partitions))
     for build in (marts.rfm_recency, marts.cohort_base, dimensions.customer_dimension, dimensions.product_dimension, churn.training_set):
         assert rows_of(build(base)) == rows_of(build(spread))
+
+
+def test_batch_lateness_does_not_depend_on_the_session_zone(spark, small_dir):
+    from basketry.plans import audits
+
+    utc = rows_of(audits.batch_lateness(spark, small_dir))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo = rows_of(audits.batch_lateness(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == tokyo
