@@ -210,3 +210,16 @@ def test_round_half_even_property(spark):
     for digits in (1, 2):
         got = [r[0] for r in df.select(round_half_even(F.col("x"), digits)).collect()]
         assert got == [round(v, digits) for v in values]
+
+
+def test_drift_report_picks_a_test_per_column(spark):
+    small = spark.createDataFrame([(i % 2, i % 3, float(i)) for i in range(200)], "two long, three long, x double")
+    shifted = spark.createDataFrame([(1, 2, float(i) + 50) for i in range(200)], "two long, three long, x double")
+    rows = {r.column_name: r for r in drift.drift_report(spark, small, shifted, ["two", "three", "x"]).collect()}
+    assert (rows["two"].stat_test, rows["three"].stat_test, rows["x"].stat_test) == ("z", "chisquare", "ks")
+    assert all(r.drift_detected for r in rows.values()) and rows["x"].dataset_drift
+    large = spark.createDataFrame([(i % 3, float(i)) for i in range(3000)], "three long, x double")
+    rows = {r.column_name: r for r in drift.drift_report(spark, large, large, ["three", "x"]).collect()}
+    assert (rows["three"].stat_test, rows["x"].stat_test) == ("jensenshannon", "wasserstein")
+    assert rows["three"].score == pytest.approx(0.0, abs=1e-12) and rows["x"].score == 0.0
+    assert not any(r.drift_detected for r in rows.values())
