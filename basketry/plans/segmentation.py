@@ -35,11 +35,12 @@ def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.rfm_recency(clean_lines(spark, data_dir))
 
 
-def standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
-    """Standardised log features per customer, materialised once because the
-    fits below iterate over them."""
-    scaled, moments = seg.standardize(_rfm(spark, data_dir))
-    return cut_lineage(scaled), moments
+def standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The RFM rows and their standardised log features, both materialised
+    once because the fits below read them many times."""
+    rfm = cut_lineage(_rfm(spark, data_dir))
+    scaled, _ = seg.standardize(rfm)
+    return cut_lineage(scaled), rfm
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,7 @@ def _fit(scaled: DataFrame, rfm: DataFrame, k: int, starts: int):
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4, starts: int = seg.DEFAULT_STARTS) -> DataFrame:
     """Best-of-starts k-means centres with sizes and the kept inertia."""
-    rfm = _rfm(spark, data_dir)
-    scaled, _ = standardized(spark, data_dir)
+    scaled, rfm = standardized(spark, data_dir)
     _, centres, cost, _ = _fit(scaled, rfm, k, starts)
     idx, _ = seg.nearest_centre(centres)
     sizes = {r[0]: r[1] for r in scaled.groupBy(idx.alias("c")).count().collect()}
@@ -99,8 +99,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4, starts: int = seg
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 7), starts: int = seg.DEFAULT_STARTS) -> DataFrame:
     """Inertia and silhouette for each k; the table does not pick k."""
-    rfm = _rfm(spark, data_dir)
-    scaled, _ = standardized(spark, data_dir)
+    scaled, rfm = standardized(spark, data_dir)
     rows = []
     for k in ks:
         _, centres, cost, _ = _fit(scaled, rfm, k, starts)
@@ -111,7 +110,8 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 7), starts: int
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, _ = standardized(spark, data_dir)
+    scaled, _ = seg.standardize(_rfm(spark, data_dir))
+    scaled = cut_lineage(scaled)
     mean, _, comps = seg.covariance_components(scaled)
     return scaled.select("CustomerID", *seg.project(scaled, comps, mean))
 
