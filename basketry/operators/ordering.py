@@ -53,15 +53,21 @@ def global_rank(
     )
     before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
-        *groups,
-        BUCKET,
+        *[F.col(g).alias(f"__g_{i}") for i, g in enumerate(groups)],
+        F.col(BUCKET).alias("__off_bucket"),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__off_{name}") for name in running],
     )
 
     within = Window.partitionBy(BUCKET, *groups).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = ranged.join(F.broadcast(offsets), [*groups, BUCKET])
+    # null-safe keys, so rows whose group value is null keep their rank
+    keys = [F.col(BUCKET) == F.col("__off_bucket")] + [
+        F.col(g).eqNullSafe(F.col(f"__g_{i}")) for i, g in enumerate(groups)
+    ]
+    joined = ranged.join(F.broadcast(offsets), keys).drop(
+        "__off_bucket", *[f"__g_{i}" for i in range(len(groups))]
+    )
     out = joined.withColumn(rank_col, (F.col("__off_n") + F.row_number().over(within)).cast("long"))
     for name in running:
         out = out.withColumn(name, F.col(f"__off_{name}") + F.sum(f"__v_{name}").over(upto))

@@ -223,3 +223,13 @@ def test_drift_report_picks_a_test_per_column(spark):
     assert (rows["three"].stat_test, rows["x"].stat_test) == ("jensenshannon", "wasserstein")
     assert rows["three"].score == pytest.approx(0.0, abs=1e-12) and rows["x"].score == 0.0
     assert not any(r.drift_detected for r in rows.values())
+
+
+def test_global_rank_keeps_rows_with_a_null_group(spark):
+    rows = [(i, None if i % 4 == 0 else i % 2, i * 3 % 17) for i in range(80)]
+    df = spark.createDataFrame(rows, "id long, g int, v long")
+    ranked = global_rank(df, [F.col("v"), F.col("id")], groups=["g"], buckets=3).collect()
+    assert len(ranked) == 80
+    for g in (None, 0, 1):
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        assert {r.id: r.rank for r in ranked if r.g == g} == {r[0]: k for k, r in enumerate(members, start=1)}
