@@ -233,3 +233,14 @@ def test_global_rank_keeps_rows_with_a_null_group(spark):
     for g in (None, 0, 1):
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         assert {r.id: r.rank for r in ranked if r.g == g} == {r[0]: k for k, r in enumerate(members, start=1)}
+
+
+def test_align_columns_and_complement(spark):
+    from basketry.operators.joins import align_columns, complement
+
+    ids = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "row long, id string")
+    features = spark.createDataFrame([(1, 0.5), (2, 1.5), (4, 9.0)], "row long, x double")
+    aligned = sorted(tuple(r) for r in align_columns(ids, features, "row").collect())
+    assert aligned == [(1, "a", 0.5), (2, "b", 1.5), (3, "c", None), (4, None, 9.0)]
+    rest = sorted(r.row for r in complement(ids, features, "row").collect())
+    assert rest == [3]
