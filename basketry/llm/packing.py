@@ -16,7 +16,6 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,8 +27,10 @@ from basketry.sources.tables import table_path
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 #: Words whose tokens a worker remembers.
-REMEMBERED = 500_000
-#: A space next to other white space or at the end of a text.
+REMEMBERED = 1_000_000
+#: How the vocabulary writes a token's leading space.
+SPACE = "\u0120"
+#: A space before other white space or at the end of a text.
 SPACE_RUN = re.compile(r" (?=\s|$)")
 #: Groups into which the pieces of one length are dealt to be numbered.
 GROUPS = 256
@@ -47,21 +48,26 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str) -> bytes:
         if "\0" in text or SPACE_RUN.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.replace(" ", "\0 ").split("\0")
+            return self._encode(text).tobytes()
+        first, *words = text.replace(" ", "\0 ").split("\0")
         if new := set(words).difference(self.known):
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = set(words)
-            new = list(new)
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            ends = 4 * np.cumsum([len(ids) for ids in found])
-            data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            self.known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
-        return b"".join(map(self.known.__getitem__, words))
+            ids = self._encode("".join(new))
+            starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(new, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+        return self._encode(first).tobytes() + b"".join(map(self.known.__getitem__, words))
 
 
 def tokenised_pieces(
