@@ -9,27 +9,47 @@ verified by edit similarity, and of each connected group one line stays.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.graph import connected_components, unite
-from basketry.llm.simhash_dedup import with_fingerprints
+from basketry.llm.simhash_dedup import majority
 from basketry.session import cut_lineage
 from basketry.sources.tables import table_path
 
 #: Fingerprints that a task joins, about.
 TASK_ROWS = 200_000
-#: Up to so many names of lines (8 bytes each) are broadcast.
+#: Up to so many places of lines (24 bytes each) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def normalised(line: Column) -> Column:
-    """Lower case, with each run of white space as one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(line), r"(?U)\s+", " "))
+def features(words: list[str]) -> Iterator[bytes]:
+    """Each word with its number among equal words of the line, so that lines
+    that repeat a word differ by how often they do."""
+    seen: Counter[str] = Counter()
+    for word in words:
+        yield f"{word} {seen[word]}".encode("utf-8", "replace")
+        seen[word] += 1
+
+
+def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
+    """A hash of the normalised line, which names it, and its fingerprint;
+    nulls for blank lines."""
+    found = []
+    for line in lines:
+        if words := line.lower().split():
+            name = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
+            found.append((name - (1 << 64) if name >> 63 else name, majority(features(words))))
+        else:
+            found.append((None, None))
+    return pd.DataFrame(found, columns=["name", "fingerprint"], dtype="Int64")
 
 
 def block_masks(max_bits: int, rows: int) -> list[int]:
@@ -52,7 +72,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int, every_pair: bool =
     masks = block_masks(max_bits, rows)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     tasks = max(1, len(masks) * rows // TASK_ROWS)
-    keys = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("key")) for i, m in enumerate(signed)))
+    under = lambda mask: F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))
+    keys = F.array(*(F.struct(F.lit(i).alias("mask"), under(m).alias("key")) for i, m in enumerate(signed)))
     dealt = (
         fingerprints.withColumn("at", F.explode(keys))
         .select("fingerprint", "at.*")
@@ -83,58 +104,77 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int, every_pair: bool =
     return dealt.groupBy("task").applyInPandas(join, "a long, b long").distinct()
 
 
-def similar(links: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """The links (a, b) between line names with ``same``: whether the lines'
-    edit distance is small enough for their length."""
+    edit distance is small enough for their length.  The lines are fetched
+    from the documents where they stand first."""
     names = links.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    if links.count() <= BROADCAST_ROWS // 2:
-        names = F.broadcast(names)
-    texts = cut_lineage(lines.join(names, "name", "left_semi").dropDuplicates(["name"]))
+    wanted = cut_lineage(names.join(distinct, "name").select("name", "first.document", "first.position"))
+    places = wanted.groupBy("document").agg(F.collect_list(F.struct("name", "position")).alias("places"))
+    if wanted.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    line = F.get(F.split("text", "\n"), F.col("place.position"))
+    texts = (
+        docs.join(places, "document")
+        .withColumn("place", F.explode("places"))
+        .select("place.name", F.trim(F.regexp_replace(F.lower(line), r"(?U)\s+", " ")).alias("line"))
+        .dropDuplicates(["name"])
+    )
+    texts = cut_lineage(texts)
     both = links.join(texts.select(F.col("name").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("name").alias("b"), F.col("line").alias("y")), "b"
     )
-    longest = F.greatest(F.length("x"), F.length("y"))
-    most = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-    distance = F.call_function("levenshtein", F.col("x"), F.col("y"), most)
-    return cut_lineage(both.select("a", "b", (distance >= 0).alias("same")))
-
-
-def repeated_lines(
-    docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """(document, position) of every line to remove; see ``drop_repeated_lines``."""
-    split = docs.select(
-        document_key(id_col, text_col).alias("document"),
-        F.col(id_col).alias("id"),
-        F.posexplode(F.split(text_col, "\n")).alias("position", "line"),
-    ).withColumn("line", normalised(F.col("line")))
-    split = split.where("line <> ''").withColumn("name", F.xxhash64("line"))
-    lines = cut_lineage(with_fingerprints(split, 1, "line").drop("line"))
-    distinct = cut_lineage(
-        lines.groupBy("name", "fingerprint").agg(F.min(F.struct("id", "document", "position")).alias("first"))
+    most = F.greatest(F.length("x"), F.length("y")) * (1 - min_similarity) + 1e-9
+    within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), F.floor(edits).cast("int")) >= 0
+    # most pairs differ little, which takes less time to see
+    return cut_lineage(both.select("a", "b", (within(most / 8) | within(most)).alias("same")))
+
+
+def leaders_of(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Links between fingerprints as links between the lines that have them."""
+    for end in ("a", "b"):
+        named = leaders.select(F.col("fingerprint").alias(end), F.col("name").alias(f"{end}_name"))
+        links = links.join(named, end)
+    return links.select(F.col("a_name").alias("a"), F.col("b_name").alias("b"))
+
+
+def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+    """(document, position) of every line to remove, from (document, id,
+    text); see ``drop_repeated_lines``."""
+    marks = F.pandas_udf(name_and_fingerprint, "name long, fingerprint long")
+    lines = (
+        docs.select("document", "id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .withColumn("marks", marks("line"))
+        .select("document", "id", "position", "marks.*")
+        .where("name IS NOT NULL")
     )
-    of_print = distinct.groupBy("fingerprint").agg(F.min("name").alias("leader"))
-
-    def by_name(prints: DataFrame, leaders: DataFrame) -> DataFrame:
-        leader = lambda c: leaders.select(F.col("fingerprint").alias(c), F.col("leader" if "leader" in leaders.columns else "name").alias(f"name_{c}"))
-        return prints.join(leader("a"), "a").join(leader("b"), "b").select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
-
-    alike = distinct.join(of_print, "fingerprint").where("name <> leader").select(F.col("name").alias("a"), F.col("leader").alias("b"))
-    links = by_name(near_fingerprints(of_print.select("fingerprint"), max_bits), of_print).unionByName(alike)
-    links = similar(cut_lineage(links), split.select("name", "line"), min_similarity)
-    same = links.where("same").select("a", "b")
+    lines = cut_lineage(lines)
+    first = F.min(F.struct("id", "document", "position")).alias("first")
+    distinct = cut_lineage(lines.groupBy("name", "fingerprint").agg(first))
+
+    leaders = distinct.groupBy("fingerprint").agg(F.min("name").alias("name"))
+    equal_prints = (
+        distinct.join(leaders.withColumnRenamed("name", "leader"), "fingerprint")
+        .where("name <> leader")
+        .select(F.col("name").alias("a"), F.col("leader").alias("b"))
+    )
+    links = leaders_of(near_fingerprints(leaders.select("fingerprint"), max_bits), leaders)
+    links = similar(cut_lineage(links.unionByName(equal_prints)), distinct, docs, min_similarity)
+    same, failed = links.where("same").select("a", "b"), links.where("NOT same")
 
-    if not links.where("NOT same").isEmpty():
+    if not failed.isEmpty():
         # a link that failed may have stood for others: compare all pairs around it
         around = connected_components(links.select("a", "b"))
-        failed = links.where("NOT same").select(F.col("a").alias("node")).join(around, "node").select("component").distinct()
-        unclear = around.join(failed, "component", "left_semi").select(F.col("node").alias("name"))
+        broken = failed.select(F.col("a").alias("node")).join(around, "node").select("component").distinct()
+        unclear = around.join(broken, "component", "left_semi").select(F.col("node").alias("name"))
         unclear = cut_lineage(distinct.join(unclear, "name", "left_semi").select("name", "fingerprint"))
         prints = unclear.select("fingerprint").distinct()
-        itself = prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
-        pairs = by_name(near_fingerprints(prints, max_bits, every_pair=True).unionByName(itself), unclear)
-        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = similar(cut_lineage(pairs), split.select("name", "line"), min_similarity)
+        pairs = near_fingerprints(prints, max_bits, every_pair=True).unionByName(
+            prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
+        )
+        pairs = leaders_of(pairs, unclear).where("a <> b")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        more = similar(cut_lineage(pairs), distinct, docs, min_similarity)
         same = same.unionByName(more.where("same").select("a", "b"))
 
     groups = connected_components(same)
@@ -150,10 +190,6 @@ def repeated_lines(
     )
 
 
-def document_key(id_col: str, text_col: str) -> Column:
-    return F.xxhash64(id_col, text_col)
-
-
 def drop_repeated_lines(
     docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -166,15 +202,13 @@ def drop_repeated_lines(
     id, then position.  Blank lines always stay.  Null texts stay null; a text
     all of whose lines stand elsewhere becomes empty.  Rows that repeat both
     id and text are treated as one document and keep the same lines."""
-    dropped = (
-        repeated_lines(docs, max_bits, min_similarity, id_col, text_col)
-        .distinct()
-        .groupBy("document")
-        .agg(F.collect_list("position").alias("dropped"))
-    )
+    document = F.xxhash64(id_col, text_col)
+    texts = docs.select(document.alias("document"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    dropped = repeated_lines(texts, max_bits, min_similarity).distinct()
+    dropped = dropped.groupBy("document").agg(F.collect_list("position").alias("dropped"))
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("dropped", i))
     return (
-        docs.withColumn("document", document_key(id_col, text_col))
+        docs.withColumn("document", document)
         .join(dropped, "document", "left")
         .withColumn(text_col, F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
         .withColumn("dropped_lines", F.coalesce(F.size("dropped"), F.lit(0)))

@@ -10,7 +10,7 @@ is given up as soon as it has used more bits than allowed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -41,13 +41,17 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
         if len(words) >= shingle_words
         else [b" ".join(words)]
     )
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    return majority(shingles)
+
+
+def majority(features: Iterable[bytes]) -> int:
+    """The bits that are set in more than half of the features' hashes."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, features, repeat(HASH_SEED)), "<u8")
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
         part = hashes[at : at + (1 << 16)]
         counts += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
-    majority = np.packbits(counts * 2 > len(hashes), bitorder="little")
-    return int(majority.view("<i8")[0])
+    return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int, text_col: str = "text") -> DataFrame:
