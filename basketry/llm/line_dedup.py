@@ -10,7 +10,6 @@ verified by edit similarity, and of each connected group one line stays.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -30,13 +29,11 @@ TASK_ROWS = 200_000
 BROADCAST_ROWS = 1_000_000
 
 
-def features(words: list[str]) -> Iterator[bytes]:
-    """Each word with its number among equal words of the line, so that lines
-    that repeat a word differ by how often they do."""
-    seen: Counter[str] = Counter()
-    for word in words:
-        yield f"{word} {seen[word]}".encode("utf-8", "replace")
-        seen[word] += 1
+def features(words: list[bytes]) -> list[bytes]:
+    """The words, each repetition numbered, so that lines that repeat a word
+    differ by how often they do."""
+    counts = Counter(words)
+    return [*counts, *(b"%s %d" % (word, i) for word, n in counts.items() if n > 1 for i in range(1, n))]
 
 
 def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
@@ -44,8 +41,8 @@ def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
     nulls for blank lines."""
     found = []
     for line in lines:
-        if words := line.lower().split():
-            name = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
+        if words := line.lower().encode("utf-8", "replace").split():
+            name = xxhash.xxh64_intdigest(b" ".join(words))
             found.append((name - (1 << 64) if name >> 63 else name, majority(features(words))))
         else:
             found.append((None, None))
@@ -65,43 +62,47 @@ def block_masks(max_bits: int, rows: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(bits, shared)]
 
 
-def near_fingerprints(fingerprints: DataFrame, max_bits: int, every_pair: bool = False) -> DataFrame:
-    """Links (a, b) between distinct fingerprints within ``max_bits``: enough
-    to connect all that belong together, or every pair."""
-    rows = fingerprints.count()
+def near_lines(lines: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between the names of lines (name, fingerprint, part) whose
+    fingerprints differ in at most ``max_bits``.  Where ``part`` is null, the
+    links are enough to connect all such lines; where it is not, they are all
+    the pairs from different parts."""
+    rows = lines.count()
     masks = block_masks(max_bits, rows)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     tasks = max(1, len(masks) * rows // TASK_ROWS)
     under = lambda mask: F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))
     keys = F.array(*(F.struct(F.lit(i).alias("mask"), under(m).alias("key")) for i, m in enumerate(signed)))
     dealt = (
-        fingerprints.withColumn("at", F.explode(keys))
-        .select("fingerprint", "at.*")
+        lines.withColumn("at", F.explode(keys))
+        .select("name", "fingerprint", "part", "at.*")
         .withColumn("task", F.pmod(F.xxhash64("mask", "key"), F.lit(tasks)))
     )
 
-    def join(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["mask", "key"])
-        prints = part["fingerprint"].to_numpy("int64")
-        new = np.flatnonzero(np.diff(part["mask"]) | (np.diff(part["key"]) != 0)) + 1
-        ends = np.repeat(np.append(new, len(part)), np.diff([0, *new, len(part)]))
-        values, place = np.unique(prints, return_inverse=True)
-        root, found = np.arange(len(values)), []
-        first, step = np.arange(len(part)), 1
-        while len(first := first[first + step < ends[first]]):  # rows with another one that many further in their block
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["mask", "key"])
+        names, prints = rows["name"].to_numpy("int64"), rows["fingerprint"].to_numpy("int64")
+        parts = None if rows["part"].isna().any() else rows["part"].to_numpy("int64")
+        new = np.flatnonzero((np.diff(rows["mask"]) != 0) | (np.diff(rows["key"]) != 0)) + 1
+        ends = np.repeat(np.append(new, len(rows)), np.diff([0, *new, len(rows)]))
+        values, place = np.unique(names, return_inverse=True)
+        root, found = np.arange(len(values)), [np.zeros((0, 2), np.int64)]
+        first, step = np.arange(len(rows)), 1
+        while len(first := first[first + step < ends[first]]):  # those with another row that far on in their block
             near = first[np.bitwise_count((prints[first] ^ prints[first + step]).view(np.uint64)) <= max_bits]
-            if every_pair:
-                found.append(np.column_stack([prints[near], prints[near + step]]))
-            else:
+            if parts is None:
                 root = unite(root, place[near], place[near + step])
+            else:
+                near = near[parts[near] != parts[near + step]]
+                found.append(np.column_stack([names[near], names[near + step]]))
             step += 1
-        if every_pair:
-            pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-            return pd.DataFrame(pairs, columns=["a", "b"])
+        if parts is not None:
+            return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
 
-    return dealt.groupBy("task").applyInPandas(join, "a long, b long").distinct()
+    links = dealt.groupBy("task").applyInPandas(join, "a long, b long")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
@@ -130,14 +131,6 @@ def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similari
     return cut_lineage(both.select("a", "b", (within(most / 8) | within(most)).alias("same")))
 
 
-def leaders_of(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Links between fingerprints as links between the lines that have them."""
-    for end in ("a", "b"):
-        named = leaders.select(F.col("fingerprint").alias(end), F.col("name").alias(f"{end}_name"))
-        links = links.join(named, end)
-    return links.select(F.col("a_name").alias("a"), F.col("b_name").alias("b"))
-
-
 def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
     """(document, position) of every line to remove, from (document, id,
     text); see ``drop_repeated_lines``."""
@@ -158,23 +151,20 @@ def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> Dat
         .where("name <> leader")
         .select(F.col("name").alias("a"), F.col("leader").alias("b"))
     )
-    links = leaders_of(near_fingerprints(leaders.select("fingerprint"), max_bits), leaders)
+    links = near_lines(leaders.withColumn("part", F.lit(None).cast("long")), max_bits)
     links = similar(cut_lineage(links.unionByName(equal_prints)), distinct, docs, min_similarity)
     same, failed = links.where("same").select("a", "b"), links.where("NOT same")
 
     if not failed.isEmpty():
-        # a link that failed may have stood for others: compare all pairs around it
+        # a link that failed may have stood for others: look for them between
+        # the parts into which it has split its group
         around = connected_components(links.select("a", "b"))
         broken = failed.select(F.col("a").alias("node")).join(around, "node").select("component").distinct()
         unclear = around.join(broken, "component", "left_semi").select(F.col("node").alias("name"))
-        unclear = cut_lineage(distinct.join(unclear, "name", "left_semi").select("name", "fingerprint"))
-        prints = unclear.select("fingerprint").distinct()
-        pairs = near_fingerprints(prints, max_bits, every_pair=True).unionByName(
-            prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
-        )
-        pairs = leaders_of(pairs, unclear).where("a <> b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = similar(cut_lineage(pairs), distinct, docs, min_similarity)
+        parts = connected_components(same).select(F.col("node").alias("name"), F.col("component").alias("part"))
+        unclear = distinct.join(unclear, "name", "left_semi").join(parts, "name", "left")
+        unclear = cut_lineage(unclear.select("name", "fingerprint", F.coalesce("part", "name").alias("part")))
+        more = similar(cut_lineage(near_lines(unclear, max_bits)), distinct, docs, min_similarity)
         same = same.unionByName(more.where("same").select("a", "b"))
 
     groups = connected_components(same)
