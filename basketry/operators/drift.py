@@ -7,6 +7,8 @@ sizes reach the driver, where the p-values are computed.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,7 +152,7 @@ def what_if(rfm: DataFrame, factor: float = 1.25, shift: int = 2) -> DataFrame:
         "CustomerID",
         "LastPurchaseDate",
         (F.col("Frequency") + F.lit(shift)).cast("long").alias("Frequency"),
-        (F.col("MonetaryValue") * F.lit(factor).cast("decimal(3,2)")).cast("decimal(38,5)").alias(
+        (F.col("MonetaryValue") * F.lit(Decimal(str(factor)))).cast("decimal(38,5)").alias(
             "MonetaryValue"
         ),
     )

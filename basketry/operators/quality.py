@@ -93,10 +93,15 @@ def report_frame(spark: SparkSession, report: list[tuple]) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def require_passed(report: list[tuple]) -> None:
+    failed = [f"{r[0]} {r[1]}({r[2]})" for r in report if not r[5]]
+    if failed:
+        raise ContractViolation(failed, report)
+
+
 def validate(df: DataFrame, rules=RFM_CONTRACT, strict: bool = True) -> DataFrame:
     """Report every rule; with ``strict``, raise after reporting when any fails."""
     report = evaluate(df, rules)
-    failed = [f"{r[0]} {r[1]}({r[2]})" for r in report if not r[5]]
-    if failed and strict:
-        raise ContractViolation(failed, report)
+    if strict:
+        require_passed(report)
     return report_frame(df.sparkSession, report)

@@ -19,9 +19,15 @@ DRIFT_COLUMNS = ("Frequency", "MonetaryValue")
 
 
 def rfm_data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the RFM base against its four rules; raise if any fails."""
+    """Validate the RFM base against its four rules.  The result of each rule
+    is saved as table ``rfm_contract_report``; then raise if any failed."""
     rfm = marts.rfm_base(clean_lines(spark, data_dir))
-    return quality.validate(rfm, quality.RFM_CONTRACT, strict=True)
+    report = quality.evaluate(rfm, quality.RFM_CONTRACT)
+    saved = warehouse.write_table(
+        quality.report_frame(spark, report), workspace(spark, data_dir), "rfm_contract_report"
+    )
+    quality.require_passed(report)
+    return spark.read.parquet(saved)
 
 
 def half_sample_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import scoring
-from basketry.sources import tables
+from basketry.session import workspace
+from basketry.sources import tables, warehouse
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with whether it is valid and, if not, why."""
+    """Every request with whether it is valid and, if not, why.  Invalid
+    requests are also saved with their reason, as table ``invalid_requests``."""
     checked = scoring.validate_requests(tables.scoring_requests(spark, data_dir))
+    warehouse.write_table(checked.where("NOT valid").drop("valid"), workspace(spark, data_dir), "invalid_requests")
     return checked.select("request_id", "received_at", "valid", "reason")
 
 

@@ -33,6 +33,7 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
 
@@ -49,7 +50,8 @@ def workspace_base(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """The workspace folder for one input data set."""
-    absolute = os.path.abspath(_strip_scheme(data_dir)).rstrip("/")
+    local = _strip_scheme(data_dir)
+    absolute = (local if "://" in local else os.path.abspath(local)).rstrip("/")
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(absolute)) or "data"
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     return os.path.join(workspace_base(spark), f"{name}-{digest}")

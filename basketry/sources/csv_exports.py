@@ -4,8 +4,7 @@ Values are written as delivered: quotes inside a value are doubled, values
 with separators, quotes or line breaks are quoted, and white space at either
 end is kept.  Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` and dates as
 ``yyyy-MM-dd``.  Reading back with the declared schema returns the rows;
-nulls are written as empty fields, so an empty string also reads back as
-null.
+nulls are written as ``\\N``, which tells them from empty strings.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
 }
 
 

@@ -52,8 +52,11 @@ def has_model(spark: SparkSession, root: str, name: str) -> bool:
 def save(spark: SparkSession, root: str, name: str, model, params: dict, metrics: dict) -> int:
     """Save ``model`` as the next version of ``name`` and record it."""
     version = (latest_version(spark, root, name) or 0) + 1
-    path = os.path.join(root, "models", name, f"v{version}")
-    model.write().overwrite().save(path)
+    folder = os.path.join(root, "models", name)
+    while not warehouse.claim(spark, os.path.join(folder, f"v{version}.claimed")):
+        version += 1  # a training run at the same time has taken it
+    path = os.path.join(folder, f"v{version}")
+    model.write().save(path)
     row = (
         name,
         version,

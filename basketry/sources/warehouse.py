@@ -1,13 +1,16 @@
 """Path-based Parquet tables inside a workspace folder.
 
 Tables are plain Parquet folders, so they need no metastore and can be read
-by any engine.  Overwrites go through Spark's commit protocol: a failed
-write leaves the previous committed files readable.
+by any engine.  Every overwrite writes a new version folder, which counts
+once Spark has committed it; readers keep the version they started with, and
+a failed write changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +31,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    fs, path = _hadoop_path(spark, location)
+    return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
+
+
+def new_version(root: str, name: str) -> str:
+    """A folder for the next version of a table; later ones sort higher."""
+    return os.path.join(table_location(root, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the latest committed version, if there is one."""
+    base = table_location(root, name)
+    for version in sorted(list_files(spark, base), reverse=True):
+        if exists(spark, os.path.join(base, version, "_SUCCESS")):
+            return os.path.join(base, version)
+    return None
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """A table counts as present once a write has committed (``_SUCCESS``)."""
-    return exists(spark, os.path.join(table_location(root, name), "_SUCCESS"))
+    return current_version(spark, root, name) is not None
 
 
 def list_files(spark: SparkSession, location: str) -> list[str]:
@@ -40,20 +61,32 @@ def list_files(spark: SparkSession, location: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(path)]
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", partition_by=None) -> str:
-    location = table_location(root, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
+    """Write a new version of a table, or append to the current one; returns
+    the version's folder.  All first appends go to the same folder."""
+    if mode == "append":
+        first = os.path.join(table_location(root, name), "0".zfill(20))
+        location = current_version(df.sparkSession, root, name) or first
+    else:
+        location = new_version(root, name)
+    df.write.mode("append").parquet(location)
     return location
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    location = current_version(spark, root, name)
+    if location is None:
+        raise FileNotFoundError(f"no table {name!r} in {root}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_location(root, name))
+    return reader.parquet(location)
+
+
+def claim(spark: SparkSession, location: str) -> bool:
+    """Create an empty marker file; False if another run has done so."""
+    fs, path = _hadoop_path(spark, location)
+    return bool(fs.createNewFile(path))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

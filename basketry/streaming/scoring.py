@@ -22,6 +22,7 @@ from basketry import schemas
 from basketry.operators import scoring
 from basketry.session import workspace
 from basketry.sources import registry, warehouse
+from basketry.sources.tables import table_path
 
 MODEL_NAME = "churn"
 
@@ -90,5 +91,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace(spark, data_dir)
     scorer_id, model = _scorer(spark, root)
     out_dir = os.path.join(root, "streams", "score_requests", scorer_id)
-    run_scoring_stream(spark, data_dir, "scoring_requests.parquet", out_dir, model)
+    log = table_path(data_dir, "scoring_requests")
+    folder, files = (log, "*") if warehouse.is_folder(spark, log) else (data_dir, os.path.basename(log))
+    run_scoring_stream(spark, folder, files, out_dir, model)
     return read_scored(spark, out_dir)

@@ -48,12 +48,50 @@ def test_retried_batch_does_not_double(spark, small_dir, fresh):
     increments = wh.tables.invoice_increments(spark, small_dir)
     first = sorted(r[0] for r in increments.select("BatchId").distinct().collect())[0]
     wh.apply_batch(spark, root, increments, first)
-    # simulate a crash before the ledger write: empty the ledger again
-    wh.warehouse.write_table(spark.createDataFrame([], wh.LEDGER_SCHEMA), root, wh.LEDGER)
+    # a crash before the ledger write leaves only the full load's own entry
+    ledger = wh.warehouse.read_table(spark, root, wh.LEDGER)
+    wh.warehouse.write_table(ledger.where("BatchId IS NULL"), root, wh.LEDGER)
     final = rows_of(wh.incremental_fact_load(spark, small_dir))
     assert final == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
 
 
+def test_interrupted_reload_loses_no_batch(spark, small_dir, fresh, monkeypatch):
+    """Stop a full reload after each of its writes, then load again."""
+    wh.incremental_fact_load(spark, small_dir)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    for last in ("customer_dimension", "product_dimension"):
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            m.setattr(wh.dimensions, last, stop)
+            wh.full_load(spark, small_dir)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(wh, "_record", stop)
+        wh.full_load(spark, small_dir)
+    final = wh.incremental_fact_load(spark, small_dir)
+    assert dict(final.dtypes)["BatchId"] == "bigint"
+    assert rows_of(final) == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
+
+
+def test_earlier_result_outlives_a_new_version(spark, fresh, tmp_path):
+    root = str(tmp_path)
+    wh.warehouse.write_table(spark.range(3), root, "numbers")
+    earlier = wh.warehouse.read_table(spark, root, "numbers")
+    wh.warehouse.write_table(spark.range(5), root, "numbers")
+    assert earlier.count() == 3
+    assert wh.warehouse.read_table(spark, root, "numbers").count() == 5
+
+
+def test_stream_reads_a_folder_of_requests(spark, small_dir, fresh, tmp_path):
+    """The request log as part files gives the same scores as one file."""
+    log = spark.read.parquet(os.path.join(small_dir, "scoring_requests.parquet"))
+    log.repartition(3).write.parquet(str(tmp_path / "scoring_requests.parquet"))
+    assert rows_of(streaming.score_request_stream(spark, str(tmp_path))) == rows_of(
+        streaming.score_request_stream(spark, small_dir)
+    )
+
+
 def land(table, path):
     """Drop one Parquet file into the landing folder, as a feed would."""
     import pyarrow.parquet as pq
