@@ -9,8 +9,8 @@ verified by edit similarity, and of each connected group one line stays.
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,34 +19,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.graph import connected_components, unite
-from basketry.llm.simhash_dedup import majority
 from basketry.session import cut_lineage
 from basketry.sources.tables import table_path
 
 #: Fingerprints that a task joins, about.
 TASK_ROWS = 200_000
+#: Words whose bits are counted at a time; below 65,536, the counts' limit.
+BATCH_WORDS = 1 << 15
 #: Up to so many places of lines (24 bytes each) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def features(words: list[bytes]) -> list[bytes]:
-    """The words, each repetition numbered, so that lines that repeat a word
-    differ by how often they do."""
-    counts = Counter(words)
-    return [*counts, *(b"%s %d" % (word, i) for word, n in counts.items() if n > 1 for i in range(1, n))]
+def mixed_bits(values: np.ndarray) -> np.ndarray:
+    """Each value spread evenly over 64 bits, by MurmurHash3's last step."""
+    values = values.astype(np.uint64)
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values = (values ^ values >> np.uint64(33)) * np.uint64(factor)
+    return values ^ values >> np.uint64(33)
+
+
+def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
+    """Signed SimHash fingerprint of every line, given as its words: the bits
+    that are set in more than half of the words' hashes.  The repetitions of a
+    word are numbered, so that lines differ by how often they repeat it."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    words = np.fromiter(map(crc32, chain.from_iterable(lines)), np.int64, sizes.sum())
+    words = np.sort(np.repeat(np.arange(len(lines)) << 32, sizes) | words)
+    first = np.flatnonzero(np.diff(words, prepend=-1))
+    repetition = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
+    line, hashes = words >> 32, mixed_bits(words & 0xFFFFFFFF | repetition << 32)
+    counts = np.zeros((len(lines), 64), np.int64)
+    for at in range(0, len(words), BATCH_WORDS):
+        part = line[at : at + BATCH_WORDS]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        bits = np.unpackbits(hashes[at : at + BATCH_WORDS].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        counts[part[starts]] += np.add.reduceat(bits, starts, axis=0, dtype=np.uint16)
+    return np.packbits(counts * 2 > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
 def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
     """A hash of the normalised line, which names it, and its fingerprint;
     nulls for blank lines."""
-    found = []
-    for line in lines:
-        if words := line.lower().encode("utf-8", "replace").split():
-            name = xxhash.xxh64_intdigest(b" ".join(words))
-            found.append((name - (1 << 64) if name >> 63 else name, majority(features(words))))
-        else:
-            found.append((None, None))
-    return pd.DataFrame(found, columns=["name", "fingerprint"], dtype="Int64")
+    words = [line.lower().encode("utf-8", "replace").split() for line in lines]
+    names = np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in words), "<u8", len(words)).view("<i8")
+    found = pd.DataFrame({"name": names, "fingerprint": line_fingerprints(words)}, dtype="Int64")
+    return found.where(pd.Series(map(bool, words), dtype=bool))
 
 
 def block_masks(max_bits: int, rows: int) -> list[int]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -116,6 +117,24 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert got[3] == "Story 3\nand 3 more" and got[12] == "" and got[13] == "plain"
 
 
+def test_line_fingerprints_by_brute_force():
+    lines = ["a a a b", "", "One two  three", " \t", "w " * 70_000 + "x", "É é", "one TWO three"]
+    got = line_dedup.name_and_fingerprint(pd.Series(lines))
+    for line, name, found in zip(lines, got["name"], got["fingerprint"]):
+        alone = line_dedup.name_and_fingerprint(pd.Series([line])).iloc[0]
+        words = line.lower().encode().split()
+        if not words:
+            assert name is pd.NA and found is pd.NA
+            continue
+        assert (name, found) == (alone["name"], alone["fingerprint"])  # whatever else is in the batch
+        features = np.array([crc32(w) | words[:i].count(w) << 32 for i, w in enumerate(words[:50])])
+        if len(words) <= 50:
+            hashes = [int(h) for h in line_dedup.mixed_bits(features)]
+            bits = [sum(h >> bit & 1 for h in hashes) * 2 > len(words) for bit in range(64)]
+            assert int(found) % (1 << 64) == sum(1 << bit for bit, is_set in enumerate(bits) if is_set)
+    assert got["name"][2] == got["name"][6] and got["fingerprint"][2] == got["fingerprint"][6]
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"{long}\nunique one\n\nx"), (2, f"{long.upper()}\nother"), (3, None), (4, ""), (5, "X\nx"), (5, "X\nx")]
