@@ -9,8 +9,7 @@ verified by edit similarity, and of each connected group one line stays.
 
 from __future__ import annotations
 
-from itertools import chain, combinations
-from zlib import crc32
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,8 +23,12 @@ from basketry.sources.tables import table_path
 
 #: Fingerprints that a task joins, about.
 TASK_ROWS = 200_000
-#: Words whose bits are counted at a time; below 65,536, the counts' limit.
-BATCH_WORDS = 1 << 15
+#: Characters of lines that are fingerprinted at a time, or one longer line.
+BATCH_CHARS = 1 << 20
+#: Any odd number that is large and has no pattern.
+BASE = 0x9E3779B97F4A7C15
+#: The bytes that separate words.
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 #: Up to so many places of lines (24 bytes each) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -38,32 +41,74 @@ def mixed_bits(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(33)
 
 
-def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """Signed SimHash fingerprint of every line, given as its words: the bits
-    that are set in more than half of the words' hashes.  The repetitions of a
-    word are numbered, so that lines differ by how often they repeat it."""
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    words = np.fromiter(map(crc32, chain.from_iterable(lines)), np.int64, sizes.sum())
+def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bits that are set in more than half of the hashes, for runs of
+    ``sizes`` hashes that follow each other; 0 for empty runs.  All 64 bits of
+    a run are counted at once, in binary digits that are added pair by pair."""
+    found = np.zeros(len(sizes), np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    hashes = np.append(hashes, np.uint64(0))  # the last one fills the ends of rows
+    steps = np.where(sizes > 0, np.frexp(np.maximum(sizes, 1) - 1)[1], -1)  # additions until one count is left
+    for n in range(steps.max(initial=-1) + 1):
+        runs = np.flatnonzero(steps == n)
+        places = np.arange(1 << n)
+        digits = [hashes[np.where(places < sizes[runs, None], starts[runs, None] + places, -1)]]
+        for _ in range(n):
+            carry, added = np.uint64(0), []
+            for digit in digits:
+                a, b = digit[:, ::2], digit[:, 1::2]
+                added.append(a ^ b ^ carry)
+                carry = a & b | carry & (a ^ b)
+            digits = [*added, carry]
+        more, equal = np.zeros(len(runs), np.uint64), np.full(len(runs), ~np.uint64(0))
+        for i in reversed(range(len(digits))):
+            half = (-(sizes[runs] // 2 >> i & 1)).view(np.uint64)
+            more |= equal & digits[i][:, 0] & ~half
+            equal &= ~(digits[i][:, 0] ^ half)
+        found[runs] = more
+    return found
+
+
+def word_hashes(text: np.ndarray, space: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each word of a text (bytes) that starts at ``starts``:
+    its bytes as digits of a number to the base ``BASE``, mixed."""
+    power = np.cumprod(np.full(len(text), BASE, np.uint64))
+    back = np.cumprod(np.full(len(text), pow(BASE, -1, 1 << 64), np.uint64))
+    digits = (text + np.uint64(1)) * ~space * power
+    return (mixed_bits(np.add.reduceat(digits, starts) * back[starts]) >> np.uint64(32)).astype(np.int64)
+
+
+def names_and_fingerprints(lines: pd.Series) -> pd.DataFrame:
+    """``name_and_fingerprint`` for lines that are read as one text."""
+    text = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), np.uint8)
+    space = SPACE[text]
+    after_word = ~np.append(True, space[:-1])
+    ends = np.flatnonzero(text == ord("\n"))
+    starts = np.flatnonzero(~space & ~after_word)
+    sizes = np.diff(np.searchsorted(starts, ends), prepend=0)
+
+    kept = ~space | after_word  # every word and one space after it
+    spaced = np.where(space, ord(" "), text).astype(np.uint8)[kept].tobytes()
+    cuts = [0, *np.cumsum(kept)[ends].tolist()]
+    names = np.fromiter((xxhash.xxh64_intdigest(spaced[a:b]) for a, b in zip(cuts, cuts[1:])), "<u8", len(lines))
+
+    # the repetitions of a word are numbered, so that lines differ by how often they repeat it
+    words = word_hashes(text, space, starts) if len(starts) else np.zeros(0, np.int64)
     words = np.sort(np.repeat(np.arange(len(lines)) << 32, sizes) | words)
     first = np.flatnonzero(np.diff(words, prepend=-1))
     repetition = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
-    line, hashes = words >> 32, mixed_bits(words & 0xFFFFFFFF | repetition << 32)
-    counts = np.zeros((len(lines), 64), np.int64)
-    for at in range(0, len(words), BATCH_WORDS):
-        part = line[at : at + BATCH_WORDS]
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        bits = np.unpackbits(hashes[at : at + BATCH_WORDS].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts[part[starts]] += np.add.reduceat(bits, starts, axis=0, dtype=np.uint16)
-    return np.packbits(counts * 2 > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    prints = majority_bits(mixed_bits(words & 0xFFFFFFFF | repetition << 32), sizes)
+
+    found = pd.DataFrame({"name": names.view("<i8"), "fingerprint": prints.view("<i8")}, dtype="Int64")
+    return found.where(pd.Series(sizes > 0))
 
 
 def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
-    """A hash of the normalised line, which names it, and its fingerprint;
-    nulls for blank lines."""
-    words = [line.lower().encode("utf-8", "replace").split() for line in lines]
-    names = np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in words), "<u8", len(words)).view("<i8")
-    found = pd.DataFrame({"name": names, "fingerprint": line_fingerprints(words)}, dtype="Int64")
-    return found.where(pd.Series(map(bool, words), dtype=bool))
+    """A hash of the normalised line, which names it, and its SimHash
+    fingerprint over its words; nulls for blank lines."""
+    portion = lines.str.len().cumsum() // BATCH_CHARS
+    found = [names_and_fingerprints(part) for _, part in lines.groupby(portion)]
+    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"name": [], "fingerprint": []}, dtype="Int64")
 
 
 def block_masks(max_bits: int, rows: int) -> list[int]:
@@ -122,6 +167,18 @@ def near_lines(lines: DataFrame, max_bits: int) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def most_edits(x: str, y: str) -> int:
+    """An upper bound of the edit distance: from the first words that differ to
+    the last, every other word is written anew."""
+    a, b = x.split(" "), y.split(" ")
+    for _ in range(2):  # equal words at the start, then at the end
+        equal = next((i for i, (p, q) in enumerate(zip(a, b)) if p != q), min(len(a), len(b)))
+        a, b = a[equal:][::-1], b[equal:][::-1]
+    if len(a) == len(b):
+        return sum(max(len(p), len(q)) for p, q in zip(a, b) if p != q)
+    return max(len(" ".join(a)), len(" ".join(b))) + 1
+
+
 def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """The links (a, b) between line names with ``same``: whether the lines'
     edit distance is small enough for their length.  The lines are fetched
@@ -131,11 +188,19 @@ def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similari
     places = wanted.groupBy("document").agg(F.collect_list(F.struct("name", "position")).alias("places"))
     if wanted.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
-    line = F.get(F.split("text", "\n"), F.col("place.position"))
+
+    @F.pandas_udf("array<struct<name: long, line: string>>")
+    def pick(texts: pd.Series, places: pd.Series) -> pd.Series:
+        found = []
+        for text, wanted in zip(texts, places):
+            lines = text.split("\n")
+            found.append([{"name": w["name"], "line": " ".join(lines[w["position"]].lower().split())} for w in wanted])
+        return pd.Series(found, dtype=object)
+
     texts = (
         docs.join(places, "document")
-        .withColumn("place", F.explode("places"))
-        .select("place.name", F.trim(F.regexp_replace(F.lower(line), r"(?U)\s+", " ")).alias("line"))
+        .select(F.explode(pick("text", "places")).alias("found"))
+        .select("found.*")
         .dropDuplicates(["name"])
     )
     texts = cut_lineage(texts)
@@ -144,8 +209,13 @@ def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similari
     )
     most = F.greatest(F.length("x"), F.length("y")) * (1 - min_similarity) + 1e-9
     within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), F.floor(edits).cast("int")) >= 0
-    # most pairs differ little, which takes less time to see
-    return cut_lineage(both.select("a", "b", (within(most / 8) | within(most)).alias("same")))
+
+    @F.pandas_udf("long")
+    def bound(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series(list(map(most_edits, xs, ys)), dtype="int64")
+
+    # the bound settles most pairs, and those left are first tried with fewer edits, which takes less time
+    return cut_lineage(both.select("a", "b", ((bound("x", "y") <= most) | within(most / 8) | within(most)).alias("same")))
 
 
 def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
@@ -156,9 +226,8 @@ def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> Dat
         docs.select("document", "id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("marks", marks("line"))
         .select("document", "id", "position", "marks.*")
-        .where("name IS NOT NULL")
     )
-    lines = cut_lineage(lines)
+    lines = cut_lineage(lines).where("name IS NOT NULL")  # a filter before would mark every line twice
     first = F.min(F.struct("id", "document", "position")).alias("first")
     distinct = cut_lineage(lines.groupBy("name", "fingerprint").agg(first))
 
