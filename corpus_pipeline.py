@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import line_dedup, mixing, packing, simhash_dedup, toxicity
-from basketry.session import ensure_checkpoint_dir
+from basketry.session import cut_lineage, ensure_checkpoint_dir
 from basketry.sources.tables import table_path
 
 
@@ -35,10 +35,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, the document with the smallest id."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of near copies, the document with the smallest id, and one row of it.
+
+    Ids may be null or repeat, so rows are numbered; the numbers are written
+    out with the rows, as they would differ if they were computed again."""
+    numbered = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
+    named = numbered.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row").alias("name"), "text")
+    groups = simhash_dedup.near_duplicates(named, shingle_words=3, max_bits=3, id_col="name")
+    kept = groups.where("name.row = component_id.row").select("name.row")
+    return numbered.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
