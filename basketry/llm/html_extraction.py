@@ -1,26 +1,26 @@
 """The main text of web pages, found by wrapper induction.
 
 Pages of one host are made from the same template.  Their document trees are
-aligned by simple tree matching and merged into one tree per host, in which
-runs of like siblings are a single node.  Nodes whose text never changes are
-part of the template; nodes whose text varies are slots.  A page's text is
-what stands in its slots, except those for navigation, advertising and the
+aligned from the root down, by the tags and classes of the elements.  Elements
+that say the same on most pages of the host are part of the template; what
+varies are slots.  Siblings of the same kind are told apart by their text, so
+a notice between the paragraphs of an article is found as well.  A page's text
+is what stands in its slots, except those for navigation, advertising and the
 like, which their tags and names give away.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
-from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from basketry.llm.url_rules import host
+from basketry.session import cut_lineage
 from basketry.sources.tables import table_path
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,10 +56,12 @@ ENDS = {
     "th": (("td", "th"), ("tr", "table")),
     "option": (("option",), ("select",)),
 }
-#: Pages that must agree before a text counts as part of the template.
+#: Parts of a row of data.
+CELLS = frozenset("td th dt dd".split())
+#: Different pages that must agree before a text counts as part of the template,
 MIN_PAGES = 10
-#: Depth up to which trees are compared.
-MAX_DEPTH = 60
+#: and the share of the host's different pages that they must exceed.
+MIN_SHARE = 0.5
 
 
 class Node:
@@ -152,105 +154,71 @@ def main_nodes(page: Node) -> list[Node]:
     return [page]
 
 
-# A folded tree is (label, pages, text, children).  Like siblings are one
-# node, so the tree stays small for any number of paragraphs; text is a
-# checksum of the node's own words, or 0 where they vary.
-Folded = tuple
-
-
-def like_children(nodes: list[Node]) -> list[list[Node]]:
-    """The child elements that may hold text, by label, in order of appearance."""
-    found: dict[str, list[Node]] = {}
-    for child in (x for n in nodes for x in n.content if isinstance(x, Node) and not x.surrounding):
-        found.setdefault(child.label, []).append(child)
-    return list(found.values())
-
-
-def fold(nodes: list[Node], depth: int = 0) -> Folded:
-    own = " ".join("".join(x for n in nodes for x in n.content if isinstance(x, str)).split())
-    below = like_children(nodes) if depth < MAX_DEPTH else []
-    return (nodes[0].label, 1, crc32(own.encode("utf-8", "replace")) or 1, tuple(fold(x, depth + 1) for x in below))
-
-
-def matching(a: Folded, b: Folded) -> int:
-    """Simple tree matching: the most nodes that can be paired in order."""
-    return 0 if a[0] != b[0] else 1 + align(a[3], b[3])[0]
-
-
-def align(a: tuple[Folded, ...], b: tuple[Folded, ...]) -> tuple[int, list[tuple[int, int]]]:
-    """The best score for two lists of children, and the pairs that give it."""
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matching(x, y))
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return best[-1][-1], pairs[::-1]
-
-
-def merge(a: Folded, b: Folded) -> Folded:
-    """One tree with the nodes of both, paired nodes as one."""
-    children, i, j = [], 0, 0
-    for x, y in align(a[3], b[3])[1]:
-        children += [*a[3][i:x], *b[3][j:y], merge(a[3][x], b[3][y])]
-        i, j = x + 1, y + 1
-    return (a[0], a[1] + b[1], a[2] if a[2] == b[2] else 0, (*children, *a[3][i:], *b[3][j:]))
-
-
-def constant(node: Folded) -> bool:
-    return node[2] != 0 and all(map(constant, node[3]))
-
-
-def template_nodes(nodes: list[Node], page: Folded, template: Folded) -> set[int]:
-    """The elements of a page that are the same on all pages of its host.  If
-    whole pages are the same, nothing tells text from template."""
-    found: set[int] = set()
-    if not constant(template):
-        below = like_children(nodes)
-        for i, j in align(page[3], template[3])[1]:
-            if template[3][j][1] >= MIN_PAGES and constant(template[3][j]):
-                found.update(map(id, below[i]))
-            else:
-                found |= template_nodes(below[i], page[3][i], template[3][j])
-    return found
-
-
-def as_tuples(tree: list) -> Folded:
-    return (*tree[:3], tuple(map(as_tuples, tree[3])))
-
-
-def main_text(html: str | None, template: Folded | None = None) -> str:
+def stands_alone(parent: Node) -> dict[str, bool]:
+    """Whether inline elements and cells in ``parent`` may be template by
+    themselves: not if they are words of a sentence or values of a row."""
+    below = [x for x in parent.content if isinstance(x, Node)]
+    in_sentence = any(isinstance(x, str) and x.strip() for x in parent.content)
+    layout = any(isinstance(y, Node) and y.tag not in INLINE for x in below if x.tag in CELLS for y in x.content)
+    return {**dict.fromkeys(INLINE, not in_sentence), **dict.fromkeys(CELLS, layout)}
+
+
+def elements(page: Node) -> list[tuple[Node, int]]:
+    """The elements that may be template, each with a hash of its place (the
+    labels from the root down) and of all text in it."""
+    found = [(page, 0, False)]
+    for node, place, _ in found:  # grows on the way, parents before their children
+        alone = stands_alone(node)
+        for child in node.content:
+            if isinstance(child, Node) and not child.surrounding:
+                below = xxh64_intdigest(child.label.encode("utf-8", "replace"), place)
+                found.append((child, below, alone.get(child.tag, True)))
+    said: dict[int, bytes] = {}
+    marked = []
+    for node, place, alone in reversed(found):
+        parts = (
+            said.get(id(x), b"") if isinstance(x, Node) else " ".join(x.split()).encode("utf-8", "replace")
+            for x in node.content
+        )
+        if text := b" ".join(filter(None, parts)):
+            said[id(node)] = xxh64_digest(text)
+            if alone:
+                marked.append((node, xxh64_intdigest(text, place) - (1 << 63)))
+    return marked
+
+
+def page_text(page: Node, template: set[int] = frozenset()) -> str:
+    return "\n".join(filter(None, (text_of(node, template) for node in main_nodes(page))))
+
+
+def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
+    """``template`` has the hashes of the elements to leave out."""
     page = parse(html)
-    known = template_nodes([page], fold([page]), template) if template else set()
-    return "\n".join(filter(None, (text_of(node, known) for node in main_nodes(page))))
+    return page_text(page, {id(node) for node, mark in elements(page) if mark in template} if template else set())
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) from (host, html).  Every task merges the pages it
-    reads into one tree per host; these trees are then merged by host."""
-
-    def merged(trees: Iterator[tuple[str, Folded]]) -> pd.DataFrame:
-        found: dict[str, Folded] = {}
-        for site, tree in trees:
-            found[site] = merge(found[site], tree) if site in found else tree
-        return pd.DataFrame({"host": list(found), "template": list(map(json.dumps, found.values()))}, dtype=object)
+    """(host, template) from (host, html): the hashes of the elements that say
+    the same in the same place on most pages of the host.
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield merged((site, fold([parse(html)])) for site, html in zip(batch["host"], batch["html"]))
+    Pages with the same main text count as one, so that a page with many
+    addresses does not pass for a template."""
 
-    def combine(part: pd.DataFrame) -> pd.DataFrame:
-        return merged((site, as_tuples(json.loads(tree))) for site, tree in zip(part["host"], part["template"]))
+    @F.pandas_udf("content long, marks array<long>")
+    def read(htmls: pd.Series) -> pd.DataFrame:
+        found = []
+        for page in map(parse, htmls):
+            content = xxh64_intdigest(page_text(page).encode("utf-8", "replace")) - (1 << 63)
+            found.append((content, sorted({mark for _, mark in elements(page)})))
+        return pd.DataFrame(found, columns=["content", "marks"])
 
-    schema = "host string, template string"
-    return pages.mapInPandas(read, schema).groupBy("host").applyInPandas(combine, schema)
+    distinct = pages.select("host", read("html").alias("page")).groupBy("host", "page.content")
+    marks = distinct.agg(F.min("page.marks").alias("marks")).select("host", F.explode(F.array_append("marks", None)).alias("mark"))
+    # the mark null stands for the page itself
+    counts = cut_lineage(marks.groupBy("host", "mark").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES))
+    hosts = counts.where("mark IS NULL").select("host", F.col("pages").alias("all_pages"))
+    shared = counts.where("mark IS NOT NULL").join(hosts, "host").where(F.col("pages") > MIN_SHARE * F.col("all_pages"))
+    return shared.groupBy("host").agg(F.collect_list("mark").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -265,8 +233,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:
-        trees = {t: as_tuples(json.loads(t)) for t in template.dropna().unique()}
-        return pd.Series([main_text(h, trees.get(t)) for h, t in zip(html, template)], dtype=object)
+        known = (frozenset() if t is None else frozenset(t.tolist()) for t in template)
+        return pd.Series(list(map(main_text, html, known)), dtype=object)
 
     return (
         pages.join(templates, "host", "left")

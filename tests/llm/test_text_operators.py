@@ -116,6 +116,18 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert got[3] == "Story 3\nand 3 more" and got[12] == "" and got[13] == "plain"
 
 
+def extracted(spark, htmls):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in html_extraction.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><h1>Top</h1><article class=post-{0}><p>Story {0}</p><p>Told {0} times</p></article></body>"
+    got = extracted(spark, [page.format(1)] * 15 + [page.format(i) for i in range(2, 30)])
+    assert got == ["Story 1\nTold 1 times"] * 15 + [f"Story {i}\nTold {i} times" for i in range(2, 30)]
+
+
 def word_number(word: bytes) -> int:
     value = sum((byte + 1) * line_dedup.BASE ** i for i, byte in enumerate(word)) % (1 << 64)
     return int(line_dedup.mixed_bits(np.array([value], np.uint64))[0]) >> 32
