@@ -128,6 +128,11 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == ["Story 1\nTold 1 times"] * 15 + [f"Story {i}\nTold {i} times" for i in range(2, 30)]
 
 
+def test_deep_text_is_kept(spark):
+    page = "<body><h1>Head {0}</h1>" + "<div>" * 1500 + "Story {0}" + "</div>" * 1500
+    assert extracted(spark, map(page.format, range(12))) == [f"Head {i}\nStory {i}" for i in range(12)]
+
+
 def word_number(word: bytes) -> int:
     value = sum((byte + 1) * line_dedup.BASE ** i for i, byte in enumerate(word)) % (1 << 64)
     return int(line_dedup.mixed_bits(np.array([value], np.uint64))[0]) >> 32
