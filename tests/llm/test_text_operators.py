@@ -133,6 +133,11 @@ def test_deep_text_is_kept(spark):
     assert extracted(spark, map(page.format, range(12))) == [f"Head {i}\nStory {i}" for i in range(12)]
 
 
+def test_template_text_among_like_siblings_is_removed(spark):
+    page = "<article><p>Story {0}</p><p>Read our <b>terms</b></p><p>It is <i>not</i> {0}</p><table><tr><td>0<td>{0}</table></article>"
+    assert extracted(spark, map(page.format, range(12))) == [f"Story {i}\nIt is not {i}\n0\n{i}" for i in range(12)]
+
+
 def word_number(word: bytes) -> int:
     value = sum((byte + 1) * line_dedup.BASE ** i for i, byte in enumerate(word)) % (1 << 64)
     return int(line_dedup.mixed_bits(np.array([value], np.uint64))[0]) >> 32
