@@ -3,6 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(key, text, labels) of at most ``most`` labelled documents, chosen by a
+    hash of their key, from (key, text) and (key, labels).  A key that repeats
+    gives one example, with the greatest of its texts and of its labels."""
+    names = [c for c in labels.columns if c != "key"]
+    known = labels.where("key IS NOT NULL").groupBy("key").agg(F.max(F.struct(*names)).alias("label"))
+    chosen = known.orderBy(F.xxhash64("key"), "key").limit(most)
+    texts = docs.join(F.broadcast(chosen.select("key")), "key").groupBy("key").agg(F.max("text").alias("text"))
+    return texts.join(F.broadcast(chosen), "key").select("key", "text", "label.*")
 
 
 def fit_hinge(

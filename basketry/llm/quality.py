@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.linear import fit_hinge, probability
+from basketry.llm.linear import fit_hinge, labelled_examples, probability
 from basketry.sources.tables import table_path
 
 #: Upper case letters, lower case and all other letters, digits; marks stay.
@@ -93,14 +93,13 @@ def score_quality(
 
     ``labels`` has the id and quality (1 good, 0 bad, null ignored).  At most
     ``max_examples`` labelled documents are used, chosen by a hash of their
-    id.  Null and empty texts have no n-grams and get the score of the bias;
+    id; ids that repeat count once.  Null and empty texts have no n-grams and get the score of the bias;
     without labels every score is above 0.5.  Repeated rows are scored each."""
     known = labels.where("quality IS NOT NULL").select(
         F.col(id_col).alias("key"), (F.col("quality") == 1).alias("good")
     )
-    chosen = known.orderBy(F.xxhash64("key"), "key").limit(max_examples)
-    examples = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "key")
-    weights = fit_quality(examples)
+    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    weights = fit_quality(labelled_examples(texts, known, max_examples))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

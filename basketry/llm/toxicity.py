@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.linear import fit_hinge, probability
+from basketry.llm.linear import fit_hinge, labelled_examples, probability
 from basketry.session import cut_lineage
 from basketry.sources.tables import table_path
 
@@ -89,13 +89,11 @@ def fit_chain(
 ) -> Chain:
     """Models for the boolean label columns ``categories``, in that order, from
     at most ``max_examples`` labelled documents, chosen by a hash of their id,
-    and at most ``max_words`` words.  Labels with a null category are left
-    out; without examples nothing belongs to any category."""
+    and at most ``max_words`` words.  Ids that repeat count once.  Labels with
+    a null category are left out; without examples nothing belongs to any category."""
     known = labels.select(F.col(id_col).alias("key"), *categories).dropna()
-    chosen = known.orderBy(F.xxhash64("key"), "key").limit(max_examples)
-    examples = cut_lineage(
-        docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "key")
-    )
+    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    examples = cut_lineage(labelled_examples(texts, known, max_examples))
     chain = Chain({w: i for i, w in enumerate(telling_words(examples, categories, max_words))}, [])
 
     @F.pandas_udf("array<long>")

@@ -11,6 +11,7 @@ from basketry.llm import (
     exact_dedup,
     html_extraction,
     line_dedup,
+    linear,
     mixing,
     packing,
     quality,
@@ -233,6 +234,23 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert np.mean([(judged[i] >= 0.5) == (i % 3 == 0) for i in range(300, 400)]) > 0.95 and judged[400] < 0.5
 
 
+def test_a_labelled_id_that_repeats_is_one_example(spark):
+    docs = spark.createDataFrame([(1, "a")] * 50 + [(1, None), (2, "b"), (3, "c"), (None, "d")], "key long, text string")
+    labels = spark.createDataFrame([(1, True), (1, True), (2, False), (None, True)], "key long, good boolean")
+    assert sorted(map(tuple, linear.labelled_examples(docs, labels, 2).collect())) == [(1, "a", True), (2, "b", False)]
+
+
+def test_repeated_rows_do_not_change_the_classifiers(spark):
+    rows = [(i, f"plain words {'nasty' if i % 2 else 'kind'} {'$!' * (i % 3)}") for i in range(60)]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    often = once.unionByName(spark.createDataFrame(rows[:1] * 500, once.schema))
+    labels = once.selectExpr("doc_id", "int(doc_id % 3 = 0) AS quality", "int(doc_id % 2) AS toxic")
+    a, b = (toxicity.document_chain(docs, labels)[0] for docs in (once, often))
+    assert a.words == b.words and all(map(np.array_equal, a.weights, b.weights))
+    a, b = ({r.doc_id: r.score for r in quality.score_quality(docs, labels).collect()} for docs in (once, often))
+    assert a == b
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
