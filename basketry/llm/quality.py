@@ -9,6 +9,7 @@ in bad ones, and a linear support vector machine weighs the scaled n-grams.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +26,8 @@ SHAPES = bytes(
 )
 RUN = re.compile(rb"(.)\1+", re.DOTALL)
 FEATURES = 1 << 18
+#: Bytes of a shape that are read as one.
+PIECE = 32
 #: Different words and n-grams that a worker remembers.
 REMEMBERED = 200_000
 
@@ -32,10 +35,11 @@ REMEMBERED = 200_000
 class ShapeGrams:
     """The distinct n-grams (n = 1 to 3) of a text's word shapes, as numbers
     below FEATURES, and one for the share of word pairs that do not repeat.
-    A shape writes a run of equal characters once."""
+    A shape writes a run of equal characters once; a long one is read in
+    pieces, as if they were words."""
 
     def __init__(self):
-        self.shapes: dict[bytes, bytes] = {}
+        self.shapes: dict[bytes, list[bytes]] = {}
         self.numbers: dict[tuple[bytes, ...], int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -45,8 +49,9 @@ class ShapeGrams:
             self.shapes.clear()
             self.numbers.clear()
         for word in set(words).difference(self.shapes):
-            self.shapes[word] = RUN.sub(rb"\1", word)[:32]
-        shapes = list(map(self.shapes.__getitem__, words))
+            shape = RUN.sub(rb"\1", word)
+            self.shapes[word] = [shape[i : i + PIECE] for i in range(0, len(shape), PIECE)]
+        shapes = list(chain.from_iterable(map(self.shapes.__getitem__, words)))
         grams = set(zip(shapes)) | set(zip(shapes, shapes[1:])) | set(zip(shapes, shapes[1:], shapes[2:]))
         for gram in grams.difference(self.numbers):
             self.numbers[gram] = crc32(b" ".join(gram)) % FEATURES

@@ -234,6 +234,13 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert np.mean([(judged[i] >= 0.5) == (i % 3 == 0) for i in range(300, 400)]) > 0.95 and judged[400] < 0.5
 
 
+def test_the_whole_of_a_long_word_counts():
+    grams = quality.ShapeGrams()
+    start = "aB1-" * 20
+    assert set(grams(start + "x=y;" * 20)) - set(grams(start + "(0)," * 20))
+    assert len(grams(start + "x=y;" * 20)) > len(grams("aB1-" * 8))
+
+
 def test_a_labelled_id_that_repeats_is_one_example(spark):
     docs = spark.createDataFrame([(1, "a")] * 50 + [(1, None), (2, "b"), (3, "c"), (None, "d")], "key long, text string")
     labels = spark.createDataFrame([(1, True), (1, True), (2, False), (None, True)], "key long, good boolean")
