@@ -89,6 +89,12 @@ def claim(spark: SparkSession, location: str) -> bool:
     return bool(fs.createNewFile(path))
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, path = _hadoop_path(spark, location)
+    fs.delete(path, True)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one UTF-8 text file through the cluster file system."""
     fs, path = _hadoop_path(spark, location)
