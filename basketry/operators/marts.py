@@ -34,18 +34,25 @@ def sales_summary(facts: DataFrame, customers: DataFrame, products: DataFrame, *
     )
 
 
-def rfm_base(facts: DataFrame) -> DataFrame:
-    """Per customer with a purchase: latest purchase, distinct invoices and
-    summed purchase amount (returns excluded, repeated lines counted).
-
-    Two stages: per (customer, invoice) first, which spreads a hot customer
-    over many tasks, then per customer on a much smaller input.
-    """
-    per_invoice = (
+def customer_invoices(facts: DataFrame) -> DataFrame:
+    """Latest purchase and summed amount per customer and invoice, returns
+    excluded and repeated lines counted.  Results over parts of the facts can
+    be joined together by ``merge_invoices``."""
+    return (
         exclude_returns(facts)
         .groupBy("CustomerID", "InvoiceNo")
-        .agg(F.max("InvoiceDate").alias("last"), F.sum(line_amount()).alias("amount"))
+        .agg(F.max("InvoiceDate").alias("last"), F.sum(line_amount()).cast(schemas.MONEY_SUM).alias("amount"))
+    )
+
+
+def merge_invoices(pieces: DataFrame) -> DataFrame:
+    """One row per customer and invoice, also of invoices delivered in pieces."""
+    return pieces.groupBy("CustomerID", "InvoiceNo").agg(
+        F.max("last").alias("last"), F.sum("amount").alias("amount")
     )
+
+
+def rfm_of_invoices(per_invoice: DataFrame) -> DataFrame:
     return per_invoice.groupBy("CustomerID").agg(
         F.max("last").alias("LastPurchaseDate"),
         F.count(F.lit(1)).alias("Frequency"),
@@ -53,6 +60,16 @@ def rfm_base(facts: DataFrame) -> DataFrame:
     )
 
 
+def rfm_base(facts: DataFrame) -> DataFrame:
+    """Per customer with a purchase: latest purchase, distinct invoices and
+    summed purchase amount (returns excluded, repeated lines counted).
+
+    Two stages: per (customer, invoice) first, which spreads a hot customer
+    over many tasks, then per customer on a much smaller input.
+    """
+    return rfm_of_invoices(customer_invoices(facts))
+
+
 def add_recency(rfm: DataFrame, anchor: str | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Recency in completed days to ``anchor``, or to the latest
     LastPurchaseDate of the whole table (a scalar subquery, evaluated once).
@@ -98,7 +115,11 @@ def active_months(facts: DataFrame) -> DataFrame:
 def cohort_base(facts: DataFrame) -> DataFrame:
     """Distinct active customers per (cohort month, activity month), with a
     single shuffle by customer."""
-    months = active_months(facts)
+    return cohorts_of_months(active_months(facts))
+
+
+def cohorts_of_months(months: DataFrame) -> DataFrame:
+    """The cohort base from the set of months of every customer."""
     pairs = months.select(
         F.array_min("months").alias("CohortMonth"), F.explode("months").alias("ActivityMonth")
     )

@@ -93,7 +93,6 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
         ),
         root,
         "churn_test_metrics",
-        mode="append",
     )
     tagged = F.lit(version).alias("version")
     warehouse.write_table(evaluation.confusion_matrix(scored).select("*", tagged), root, "churn_confusion_matrix")

@@ -1,8 +1,8 @@
 """Model registry: numbered model versions with parameters and metrics.
 
 Each save writes the fitted model under ``models/<name>/v<version>`` and
-then appends one row to the ``model_registry`` Parquet table.  The row is
-written last, so a version only becomes visible once its model is complete.
+then adds one entry to the ``model_registry`` log.  The entry is written
+last, so a version only becomes visible once its model is complete.
 Loading without a version gives the highest version; a failed load raises.
 """
 
@@ -35,9 +35,7 @@ class ModelNotFound(LookupError):
 
 
 def list_versions(spark: SparkSession, root: str) -> DataFrame:
-    if not warehouse.table_exists(spark, root, REGISTRY_TABLE):
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
-    return warehouse.read_table(spark, root, REGISTRY_TABLE, REGISTRY_SCHEMA)
+    return warehouse.read_log(spark, root, REGISTRY_TABLE, REGISTRY_SCHEMA)
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
@@ -65,9 +63,7 @@ def save(spark: SparkSession, root: str, name: str, model, params: dict, metrics
         datetime.datetime.now(datetime.timezone.utc),
         path,
     )
-    warehouse.write_table(
-        spark.createDataFrame([row], REGISTRY_SCHEMA), root, REGISTRY_TABLE, mode="append"
-    )
+    warehouse.write_table(spark.createDataFrame([row], REGISTRY_SCHEMA), root, REGISTRY_TABLE)
     return version
 
 

@@ -1,13 +1,15 @@
 """Path-based Parquet tables inside a workspace folder.
 
 Tables are plain Parquet folders, so they need no metastore and can be read
-by any engine.  Every overwrite writes a new version folder, which counts
-once Spark has committed it; readers keep the version they started with, and
-a failed write changes nothing.
+by any engine.  Every write goes to a version folder of its own, which counts
+once Spark has committed it; readers keep the version they started with, a
+failed write changes nothing, and writers at the same time do not meet.  A
+table is read as its latest version, a log as all of them together.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -36,16 +38,24 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
 
 
-def new_version(root: str, name: str) -> str:
-    """A folder for the next version of a table; later ones sort higher."""
-    return os.path.join(table_location(root, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+def new_version(root: str, name: str, stamp: str = "") -> str:
+    """A folder for the next version of a table; later ones sort higher.
+    ``stamp`` names the inputs that the version is made of."""
+    return os.path.join(table_location(root, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{stamp}")
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The folder of the latest committed version, if there is one."""
+def committed_versions(spark: SparkSession, root: str, name: str, marker: str = "_SUCCESS") -> list[str]:
+    """The folders of all committed versions, oldest first."""
+    folders = (os.path.join(table_location(root, name), v) for v in sorted(list_files(spark, table_location(root, name))))
+    return [f for f in folders if exists(spark, os.path.join(f, marker))]
+
+
+def current_version(spark: SparkSession, root: str, name: str, stamp: str = "") -> str | None:
+    """The folder of the latest committed version, made of inputs with this
+    ``stamp`` if one is given."""
     base = table_location(root, name)
     for version in sorted(list_files(spark, base), reverse=True):
-        if exists(spark, os.path.join(base, version, "_SUCCESS")):
+        if version.endswith(stamp) and exists(spark, os.path.join(base, version, "_SUCCESS")):
             return os.path.join(base, version)
     return None
 
@@ -61,18 +71,32 @@ def list_files(spark: SparkSession, location: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(path)]
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a new version of a table, or append to the current one; returns
-    the version's folder.  All first appends go to the same folder."""
-    if mode == "append":
-        first = os.path.join(table_location(root, name), "0".zfill(20))
-        location = current_version(df.sparkSession, root, name) or first
-    else:
-        location = new_version(root, name)
-    df.write.mode("append").parquet(location)
+def write_table(df: DataFrame, root: str, name: str, stamp: str = "") -> str:
+    """Write a new version of a table, or a further entry of a log; returns
+    its folder."""
+    location = new_version(root, name, stamp)
+    df.write.parquet(location)
     return location
 
 
+def read_log(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """All entries of a log, whoever wrote them."""
+    entries = committed_versions(spark, root, name)
+    return spark.read.schema(schema).parquet(*entries) if entries else spark.createDataFrame([], schema)
+
+
+def input_stamp(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present state of input files or folders: it
+    changes with their size, number of files or time of change."""
+    state = []
+    for location in paths:
+        fs, path = _hadoop_path(spark, location)
+        summary = fs.getContentSummary(path)
+        changed = fs.getFileStatus(path).getModificationTime()
+        state.append(f"{summary.getLength()} {summary.getFileCount()} {changed}")
+    return "-" + hashlib.sha1("\n".join(state).encode()).hexdigest()[:10]
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     location = current_version(spark, root, name)
     if location is None:
@@ -86,6 +110,9 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 def claim(spark: SparkSession, location: str) -> bool:
     """Create an empty marker file; False if another run has done so."""
     fs, path = _hadoop_path(spark, location)
+    fs.mkdirs(path.getParent())
+    if fs.getScheme() == "file":  # where Hadoop itself looks first and then creates
+        return bool(spark.sparkContext._jvm.java.io.File(path.toUri().getPath()).createNewFile())
     return bool(fs.createNewFile(path))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.operators import marts
 from basketry.plans import warehouse as wh
 from basketry.sources import csv_exports, personas
 from basketry.streaming import scoring as streaming
@@ -25,8 +26,8 @@ def fresh(spark):
 
 def test_increments_resume_after_a_stop(spark, small_dir, fresh):
     wh.full_load(spark, small_dir)
-    wh.apply_increments(spark, small_dir, stop_after=2)
-    partial = wh.read_fact(spark, wh.workspace(spark, small_dir)).count()
+    load = wh.apply_increments(spark, small_dir, stop_after=2)
+    partial = wh.read_fact(spark, load).count()
     final = rows_of(wh.incremental_fact_load(spark, small_dir))
     again = rows_of(wh.incremental_fact_load(spark, small_dir))
     assert final == again == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
@@ -41,39 +42,85 @@ def test_full_reload_is_idempotent(spark, small_dir, fresh):
     assert spark.table("v_customer_rfm_base").count() > 0
 
 
-def test_retried_batch_does_not_double(spark, small_dir, fresh):
-    """A batch whose fact write landed but whose ledger entry did not is
-    applied again without duplicating rows."""
-    root = wh.full_load(spark, small_dir)
-    increments = wh.tables.invoice_increments(spark, small_dir)
-    first = sorted(r[0] for r in increments.select("BatchId").distinct().collect())[0]
-    wh.apply_batch(spark, root, increments, first)
-    # a crash before the ledger write leaves only the full load's own entry
-    ledger = wh.warehouse.read_table(spark, root, wh.LEDGER)
-    wh.warehouse.write_table(ledger.where("BatchId IS NULL"), root, wh.LEDGER)
-    final = rows_of(wh.incremental_fact_load(spark, small_dir))
-    assert final == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
+def test_marts_show_every_batch_as_it_is_applied(spark, small_dir, fresh):
+    """After each batch the views equal the mart rules over all lines so far."""
+    seen = []
 
+    def compare(batch_id):
+        seen.append(batch_id)
+        fact = wh.read_fact(spark, wh.current_load(spark, small_dir))
+        assert fact.agg({"BatchId": "max"}).first()[0] == batch_id
+        assert rows_of(spark.table("v_customer_rfm_base")) == rows_of(marts.rfm_base(fact))
+        assert rows_of(spark.table("v_cohort_base")) == rows_of(marts.cohort_base(fact))
+        assert spark.table("v_sales_summary").count() == fact.count()
 
-def test_interrupted_reload_loses_no_batch(spark, small_dir, fresh, monkeypatch):
-    """Stop a full reload after each of its writes, then load again."""
-    wh.incremental_fact_load(spark, small_dir)
+    wh.apply_increments(spark, small_dir, after_batch=compare)
+    assert len(seen) > 1 and seen == sorted(seen)
+    assert rows_of(wh.refresh_marts(spark, small_dir)) == sql_rows(small_dir, wh.REFRESH_MARTS_SQL)
 
-    def stop(*args, **kwargs):
-        raise KeyboardInterrupt
 
-    for last in ("customer_dimension", "product_dimension"):
-        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
-            m.setattr(wh.dimensions, last, stop)
-            wh.full_load(spark, small_dir)
-    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
-        m.setattr(wh, "_record", stop)
-        wh.full_load(spark, small_dir)
+@pytest.mark.parametrize("last", [*wh.TABLES, "applied"])
+def test_stopped_batch_is_applied_once(spark, small_dir, fresh, monkeypatch, last):
+    """Stop a batch before each of its writes and before it counts; the next
+    run applies it whole."""
+    wh.full_load(spark, small_dir)
+    broken = {
+        wh.DIM_CUSTOMERS: (wh.dimensions, "customer_dimension"),
+        wh.DIM_PRODUCTS: (wh.dimensions, "product_dimension"),
+        wh.FACT_SALES: (wh, "FACT_COLUMNS"),
+        wh.CUSTOMER_INVOICES: (wh.marts, "customer_invoices"),
+        wh.CUSTOMER_MONTHS: (wh.marts, "monthly_active_customers"),
+        "applied": (wh.warehouse, "claim"),
+    }[last]
+    with monkeypatch.context() as m, pytest.raises(TypeError):
+        m.setattr(*broken, None)
+        wh.apply_increments(spark, small_dir)
     final = wh.incremental_fact_load(spark, small_dir)
     assert dict(final.dtypes)["BatchId"] == "bigint"
     assert rows_of(final) == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
 
 
+def test_loads_and_model_saves_at_the_same_time(spark, small_dir, fresh):
+    """Two sessions load all batches and save models side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from basketry.sources import registry
+
+    class Model:
+        """Stands for a fitted model; only its saving matters here."""
+
+        def write(self):
+            return self
+
+        def save(self, path):
+            spark.range(1).write.parquet(path)
+
+    sessions = [spark.newSession() for _ in range(2)]
+    for session in sessions:
+        session.conf.set("basketry.workspace", fresh)
+
+    def run(session):
+        versions = [registry.save(session, fresh, "model", Model(), {}, {}) for _ in range(3)]
+        return versions, rows_of(wh.incremental_fact_load(session, small_dir)), rows_of(wh.dimension_upsert(session, small_dir))
+
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(run, sessions))
+    for _, fact, customers in results:
+        assert fact == sql_rows(small_dir, wh.INCREMENTAL_FACT_LOAD_SQL)
+        assert customers == sql_rows(small_dir, wh.DIMENSION_UPSERT_SQL)
+    assert sorted(v for versions, _, _ in results for v in versions) == [1, 2, 3, 4, 5, 6]
+    assert registry.list_versions(spark, fresh).count() == 6
+
+
+def test_changed_extract_is_loaded_again(spark, small_dir, fresh, tmp_path):
+    for name in ("invoice_lines", "invoice_increments"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = wh.incremental_fact_load(spark, str(tmp_path)).count()
+    extract = spark.read.parquet(os.path.join(small_dir, "invoice_lines.parquet"))
+    extract.where("CustomerID IS NOT NULL").limit(5).write.mode("append").parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert wh.incremental_fact_load(spark, str(tmp_path)).count() == before + 5
+
+
 def test_earlier_result_outlives_a_new_version(spark, fresh, tmp_path):
     root = str(tmp_path)
     wh.warehouse.write_table(spark.range(3), root, "numbers")
