@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
 import os
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -14,9 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.grid_search import cross_validated_aucs
 from basketry.operators.ordering import global_rank, seeded_hash
-from basketry.operators.trees import TreeEnsemble, logistic, score_margins
-from basketry.session import compact, cut_lineage
+from basketry.operators.trees import TreeEnsemble
+from basketry.session import cut_lineage
 from basketry.sources import warehouse
 
 FEATURES = ["Recency", "Frequency", "MonetaryValue"]
@@ -82,92 +80,31 @@ def assign_folds(train: DataFrame, key: str = "CustomerID", folds: int = FOLDS,
     return ranked.withColumn("fold", ((F.col("__r") - 1) % folds).cast("int")).drop("__r")
 
 
-def grouped_auc(scored: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
-    """Exact AUC (ties count one half) per group."""
-    per_score = scored.groupBy(*groups, F.col(score).alias("s")).agg(
-        F.count_if(F.col(label) == 1).cast("long").alias("pos"),
-        F.count_if(F.col(label) == 0).cast("long").alias("neg"),
-    )
-    ranked = global_rank(per_score, [F.col("s")], groups=groups, running={"neg_upto": F.col("neg")})
-    pairs = F.col("pos") * (F.col("neg_upto") - F.col("neg")) + F.lit(0.5) * F.col("pos") * F.col("neg")
-    return ranked.groupBy(*groups).agg(
-        F.try_divide(F.sum(pairs.cast("double")), F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc")
-    )
-
-
 def tune(
     train: DataFrame,
-    scratch: str,
     depths=GRID_DEPTHS,
     rates=GRID_RATES,
     trees=GRID_TREES,
     folds: int = FOLDS,
     seed: int = SEED,
-    parallelism: int = 12,
-    full_fits: bool = True,
-) -> tuple[list[dict], dict]:
-    """Cross-validated grid search.  For each (depth, rate) and fold one model
-    with the largest tree count is fitted; smaller tree counts are its
-    leading trees (boosting adds trees in order and is deterministic), so
-    their held-out margins come from the same saved trees.
-
-    The same pool also fits every (depth, rate) on all training rows with
-    the largest tree count, so when that count wins no refit is needed.
-    Returns the grid rows and those full-data models by (depth, rate)."""
-    spark = train.sparkSession
-    with_folds = cut_lineage(assign_folds(model_input(train)))
-    n_rows = with_folds.count()
-    max_trees = max(trees)
-    run = os.path.join(scratch, f"tuning-{uuid.uuid4().hex[:8]}")
-    jobs = list(itertools.product(depths, rates, range(folds)))
-
-    full_jobs = [(depth, rate, None) for depth, rate in itertools.product(depths, rates)] if full_fits else []
-
-    def fit_one(job):
-        depth, rate, fold = job
-        if fold is None:
-            return job, fit(compact(with_folds, n_rows), depth, rate, max_trees, seed)
-        fold_train = compact(with_folds.where(F.col("fold") != fold), n_rows)
-        model = fit(fold_train, depth, rate, max_trees, seed)
-        path = os.path.join(run, f"d{depth}_r{rate}_f{fold}")
-        model.write().overwrite().save(path)
-        return job, path
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        done = list(pool.map(fit_one, jobs + full_jobs))
-    saved = [d for d in done if d[0][2] is not None]
-    full_models = {(job[0], job[1]): model for job, model in done if job[2] is None}
-
-    scored_parts = []
-    for (depth, rate, fold), path in saved:
-        held_out = with_folds.where(F.col("fold") == fold)
-        margins = score_margins(held_out, ensemble_of(spark, path), FEATURES, list(trees), [LABEL])
-        for n in trees:
-            scored_parts.append(
-                margins.select(
-                    F.lit(depth).alias("max_depth"),
-                    F.lit(float(rate)).alias("learning_rate"),
-                    F.lit(n).alias("n_trees"),
-                    F.lit(fold).alias("fold"),
-                    LABEL,
-                    logistic(f"margin_{n}").alias("p"),
-                )
-            )
-    scored = scored_parts[0]
-    for part in scored_parts[1:]:
-        scored = scored.unionByName(part)
-    aucs = grouped_auc(scored, ["max_depth", "learning_rate", "n_trees", "fold"], LABEL, "p").collect()
+) -> list[dict]:
+    """Cross-validated grid search: one row per grid point, the best first.
+
+    Smaller tree counts are the leading trees of the largest one, as boosting
+    adds trees in order."""
+    with_folds = cut_lineage(assign_folds(model_input(train), folds=folds, seed=seed))
+    aucs = cross_validated_aucs(with_folds, FEATURES, LABEL, depths, rates, trees, folds)
 
     results = {}
-    for r in aucs:
-        key = (r["max_depth"], r["learning_rate"], r["n_trees"])
-        results.setdefault(key, []).append(r["auc"])
+    for depth, rate, n_trees, _, auc in sorted(aucs, key=lambda r: r[:4]):
+        results.setdefault((depth, rate, n_trees), []).append(auc)
     rows = []
     for key, values in results.items():
         values = [v for v in values if v is not None]
         mean = sum(values) / len(values) if values else float("nan")
         std = (sum((v - mean) ** 2 for v in values) / len(values)) ** 0.5 if values else float("nan")
         rows.append({"max_depth": key[0], "learning_rate": key[1], "n_trees": key[2], "mean_auc": mean, "std_auc": std})
+
     def order(r):
         mean = r["mean_auc"] if r["mean_auc"] == r["mean_auc"] else -1.0
         return (-mean, r["learning_rate"], r["max_depth"], r["n_trees"])
@@ -176,4 +113,4 @@ def tune(
     for i, r in enumerate(rows, start=1):
         r["rank"] = i
         r["chosen"] = i == 1
-    return rows, {"max_trees": max_trees, "models": full_models}
+    return rows

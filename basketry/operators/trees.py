@@ -180,9 +180,3 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, feature_cols: list[str], k
         + [f"{n} double" for n in names]
     )
     return df.mapInPandas(run, schema)
-
-
-def logistic(margin_col: str):
-    """Spark's boosted-classifier probability from a margin column."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col(margin_col)))
-

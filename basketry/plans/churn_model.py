@@ -10,8 +10,6 @@ exists for the data set.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +58,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
     train = population.where(F.col("split") == "train")
     test = population.where(F.col("split") == "test")
 
-    grid, full = cm.tune(train, os.path.join(root, "scratch"))
+    grid = cm.tune(train)
     grid_df = spark.createDataFrame(
         grid,
         "max_depth int, learning_rate double, n_trees int, mean_auc double, std_auc double, rank int, chosen boolean",
@@ -68,11 +66,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, cutoff: str = churn.DE
     warehouse.write_table(grid_df, root, TUNING_TABLE)
     best = next(r for r in grid if r["chosen"])
 
-    if best["n_trees"] == full["max_trees"]:
-        # already fitted on all training rows inside the grid search
-        model = full["models"][(best["max_depth"], best["learning_rate"])]
-    else:
-        model = cm.fit(compact(train, train.count()), best["max_depth"], best["learning_rate"], best["n_trees"], cm.SEED)
+    model = cm.fit(compact(train, train.count()), best["max_depth"], best["learning_rate"], best["n_trees"], cm.SEED)
     scored = _with_tiers(
         cm.churn_probability(model, test, ["CustomerID", "Recency", "Frequency", "MonetaryValue", "is_churned"])
     )

@@ -118,6 +118,24 @@ def test_boosted_trees_learn_a_planted_signal(planted_churn):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_grid_search_agrees_with_separate_fits(planted_churn):
+    """Cross-validated AUCs from the counted cells equal those of models that
+    are fitted fold by fold on the rows themselves, but for the coarser bins."""
+    from basketry.operators.evaluation import roc_auc
+
+    df, _, _ = planted_churn
+    grid = cm.tune(df, depths=(2, 3), rates=(0.1,), trees=(5, 10))
+    assert len(grid) == 4 and [r["chosen"] for r in grid] == [True, False, False, False]
+    folds = cm.assign_folds(df).cache()
+    for depth, trees in ((2, 5), (3, 10)):
+        found = []
+        for fold in range(cm.FOLDS):
+            model = cm.fit(folds.where(f"fold <> {fold}"), depth, 0.1, trees)
+            found.append(roc_auc(cm.churn_probability(model, folds.where(f"fold = {fold}"))).first().auc)
+        point = next(r for r in grid if (r["max_depth"], r["n_trees"]) == (depth, trees))
+        assert point["mean_auc"] == pytest.approx(np.mean(found), abs=0.02)
+
+
 def test_tree_margins_and_shapley_values_add_up(spark, planted_churn):
     df, model, path = planted_churn
     ensemble = TreeEnsemble.from_saved(spark, cm.gbt_stage_dir(spark, path), 3)
