@@ -252,6 +252,16 @@ def segmentation_pipeline(moments, kmeans_model, renumber: dict[int, int]) -> Pi
     )
 
 
+def assign_by_model(model: PipelineModel, rfm: DataFrame, key: str = "CustomerID") -> DataFrame:
+    """Clusters of other customers, or of other times, by a saved segmentation:
+    scaled as in its training, nearest centre, ties to the lower number."""
+    standardise, _, kmeans, renumber = model.stages
+    numbers = rfm.sparkSession.createDataFrame([(i,) for i in range(len(kmeans.clusterCenters()))], "prediction int")
+    number_of = {r["prediction"]: r["Cluster"] for r in renumber.transform(numbers).collect()}
+    centres = {number_of[i]: c for i, c in enumerate(centres_of(kmeans)) if number_of[i] is not None}
+    return assign(standardise.transform(rfm), [centres[i] for i in sorted(centres)], key).select(key, "Cluster")
+
+
 def centres_of(model) -> list[list[float]]:
     return [list(map(float, c)) for c in model.clusterCenters()]
 

@@ -58,6 +58,28 @@ def rfm_drift_report(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return report
 
 
+def churn_feature_drift(spark: SparkSession, data_dir: str, cutoff: str = churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Do today's customers still look like those the churn model learned from?
+
+    Each feature is compared between the training population at ``cutoff`` and
+    the current customers; ``retrain`` says whether half of them drifted.
+    Saves the report as table ``churn_feature_drift``."""
+    clean = clean_lines(spark, data_dir)
+    features = ["Recency", "Frequency", "MonetaryValue"]
+    doubles = [F.col(f).cast("double").alias(f) for f in features]
+    learned = cut_lineage(churn.training_set(clean, cutoff).select(*doubles))
+    current = cut_lineage(marts.rfm_recency(clean).select(*doubles))
+    report = drift.drift_report(spark, learned, current, features).withColumnRenamed("dataset_drift", "retrain")
+
+    def means(rows: DataFrame, name: str) -> DataFrame:
+        averages = rows.agg(*[F.avg(f).alias(f) for f in features])
+        return averages.unpivot([], features, "column_name", name)
+
+    found = report.join(means(learned, "baseline_mean"), "column_name").join(means(current, "current_mean"), "column_name")
+    found = found.select("column_name", "baseline_mean", "current_mean", *report.columns[1:])
+    return spark.read.parquet(warehouse.write_table(found, workspace(spark, data_dir), "churn_feature_drift"))
+
+
 def stand_in_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Per-customer Frequency, MonetaryValue (doubles) and Country for purchases
     before the boundary (baseline) and on or after it (current)."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import labels
+from basketry.functions.dates import month_label, period_index
 from basketry.operators import dimensions, marts
 from basketry.plans import churn_model, marts as mart_jobs, segmentation
 from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines
@@ -30,6 +31,27 @@ def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value labels of the revenue waterfall ('$-12k', halves to even) and of
+    the retention heatmap ('13%', halves up), one row per value."""
+    changes = mart_jobs.monthly_revenue_change(spark, data_dir)
+    revenue = changes.select(
+        F.lit("revenue").alias("chart"),
+        F.col("Month").alias("month"),
+        F.lit(None).cast("int").alias("period"),
+        labels.thousands_of_dollars(F.col("Diff")).alias("label"),
+    )
+    cohorts = mart_jobs.cohort_base(spark, data_dir)
+    size = F.max(F.when(F.col("ActivityMonth") == F.col("CohortMonth"), F.col("ActiveCustomers")))
+    retention = cohorts.withColumn("size", size.over(Window.partitionBy("CohortMonth"))).select(
+        F.lit("retention").alias("chart"),
+        month_label(F.col("CohortMonth")).alias("month"),
+        period_index(F.col("CohortMonth"), F.col("ActivityMonth")).alias("period"),
+        labels.whole_percent(F.col("ActiveCustomers"), F.col("size")).alias("label"),
+    )
+    return revenue.unionByName(retention)
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchasing customer with country, RFM, band, segment,
     persona and churn risk; writes the table for BI.  All inputs have one
@@ -73,14 +95,9 @@ def export_bi_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         ("sales_summary", mart_jobs.sales_summary(spark, data_dir), schemas.SALES_SUMMARY),
         ("cohort_analysis", mart_jobs.cohort_base(spark, data_dir), schemas.COHORT_BASE),
     ]
-    if warehouse.table_exists(spark, root, segmentation.CLUSTERS_TABLE):
-        datasets.append(
-            (
-                "customer_clusters",
-                warehouse.read_table(spark, root, segmentation.CLUSTERS_TABLE, schemas.CUSTOMER_CLUSTERS),
-                schemas.CUSTOMER_CLUSTERS,
-            )
-        )
+    if segmentation.saved_segments(spark, data_dir):
+        segments = segmentation.current_segments(spark, data_dir)
+        datasets.append(("customer_clusters", segments, schemas.CUSTOMER_CLUSTERS))
     rows = []
     for name, df, schema in datasets:
         path = os.path.join(out, name)
@@ -103,3 +120,31 @@ SELECT format('{{:,}}', customers) AS customers_label,
        printf('%.1f', avg_frequency) || ' purchases' AS frequency_label
 FROM k
 """
+
+CHART_LABELS_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+monthly AS (
+    SELECT strftime(InvoiceDate, '%Y-%m') AS month, sum(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice) AS revenue
+    FROM clean GROUP BY 1
+),
+changes AS (SELECT month, coalesce(revenue - lag(revenue) OVER (ORDER BY month), revenue) AS diff FROM monthly),
+halves AS (
+    SELECT month, diff, CAST(trunc(abs(diff) / 1000) AS BIGINT) AS whole,
+           CAST(abs(diff) * 1000 AS HUGEINT) % 1000000 AS rest
+    FROM changes
+),
+first_month AS (SELECT CustomerID, date_trunc('month', min(InvoiceDate)) AS cohort FROM clean GROUP BY CustomerID),
+active AS (
+    SELECT cohort, date_trunc('month', InvoiceDate) AS m, count(DISTINCT CustomerID) AS n
+    FROM clean JOIN first_month USING (CustomerID) GROUP BY 1, 2
+)
+SELECT 'revenue' AS chart, month, CAST(NULL AS INTEGER) AS period,
+       '$' || CASE WHEN diff < 0 THEN '-' ELSE '' END
+       || CAST(whole + CASE WHEN rest > 500000 OR (rest = 500000 AND whole % 2 = 1) THEN 1 ELSE 0 END AS VARCHAR)
+       || 'k' AS label
+FROM halves
+UNION ALL
+SELECT 'retention', strftime(a.cohort, '%Y-%m'), CAST(date_diff('month', a.cohort, a.m) AS INTEGER),
+       CAST((200 * a.n + s.n) // (2 * s.n) AS VARCHAR) || '%'
+FROM active a JOIN active s ON s.cohort = a.cohort AND s.m = s.cohort
+"""

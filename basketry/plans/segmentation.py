@@ -2,19 +2,23 @@
 
 ``segment_customers`` fits the segmentation, writes the
 ``customer_clusters`` table and saves the model as a new registry version.
-Jobs that describe segments read that table and run the segmentation first
-only when none exists yet for the data set.
+Jobs that describe segments read that table.  Saved tables carry a stamp of
+what they were made of; when customers or persona texts have changed since,
+they are made again.
 """
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import labels, text
 from basketry.functions.numeric import round_half_even
-from basketry.operators import marts, quality, segmentation as seg
+from basketry.operators import churn, marts, quality, segmentation as seg
 from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines
 from basketry.session import compact, cut_lineage, workspace
 from basketry.sources import personas as persona_files
@@ -29,6 +33,7 @@ CLUSTERS_TABLE = "customer_clusters"
 PROFILES_TABLE = "customer_cluster_profiles"
 PERSONAS_FILE = "exports/customer_personas.json"
 SEGMENTATION_MODEL = "segmentation"
+MIGRATION_TABLE = "segment_migration"
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +124,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, data_dir: str, k: int = 4, starts: int = seg.DEFAULT_STARTS) -> DataFrame:
     """Validate the RFM base, cluster customers, project them on two principal
     components, write ``customer_clusters`` and save the model."""
+    stamp = _customers_stamp(spark, data_dir)
     clean = clean_lines(spark, data_dir)
     quality.validate(marts.rfm_base(clean), quality.RFM_CONTRACT, strict=True)
     rfm = cut_lineage(marts.rfm_recency(clean))
@@ -130,8 +136,8 @@ def segment_customers(spark: SparkSession, data_dir: str, k: int = 4, starts: in
     features = scaled.select("CustomerID", idx.alias("Cluster"), *seg.project(scaled, comps, mean))
     clusters = rfm.join(features, "CustomerID").select(*[f.name for f in schemas.CUSTOMER_CLUSTERS.fields])
     root = workspace(spark, data_dir)
-    warehouse.write_table(clusters, root, CLUSTERS_TABLE)
-    saved = warehouse.read_table(spark, root, CLUSTERS_TABLE, schemas.CUSTOMER_CLUSTERS)
+    folder = warehouse.write_table(clusters, root, CLUSTERS_TABLE, stamp)
+    saved = spark.read.schema(schemas.CUSTOMER_CLUSTERS).parquet(folder)
     score = seg.silhouette(saved.join(scaled, "CustomerID")).first()["silhouette"]
     pipeline = seg.segmentation_pipeline(moments, model, order)
     registry.save(
@@ -139,18 +145,62 @@ def segment_customers(spark: SparkSession, data_dir: str, k: int = 4, starts: in
         root,
         SEGMENTATION_MODEL,
         pipeline,
-        {"k": k, "starts": starts},
+        {"k": k, "starts": starts, "clusters": os.path.basename(folder)},
         {"inertia": cost, "silhouette": score},
     )
     return saved
 
 
-def current_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved ``customer_clusters`` table, segmenting first if needed."""
+def _customers_stamp(spark: SparkSession, data_dir: str) -> str:
+    return warehouse.input_stamp(spark, tables.table_path(data_dir, "invoice_lines"))
+
+
+def saved_segments(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of the ``customer_clusters`` table for the customers as they
+    are now, if it was made."""
     root = workspace(spark, data_dir)
-    if not warehouse.table_exists(spark, root, CLUSTERS_TABLE):
+    return warehouse.current_version(spark, root, CLUSTERS_TABLE, _customers_stamp(spark, data_dir))
+
+
+def current_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved ``customer_clusters`` table, segmenting first if there is none
+    or the customers have changed."""
+    folder = saved_segments(spark, data_dir)
+    if folder is None:
+        return segment_customers(spark, data_dir)
+    return spark.read.schema(schemas.CUSTOMER_CLUSTERS).parquet(folder)
+
+
+def segment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model that made the current segments."""
+    if saved_segments(spark, data_dir) is None:
         segment_customers(spark, data_dir)
-    return warehouse.read_table(spark, root, CLUSTERS_TABLE, schemas.CUSTOMER_CLUSTERS)
+    root, name = workspace(spark, data_dir), os.path.basename(saved_segments(spark, data_dir))
+    versions = registry.list_versions(spark, root).where(F.col("model_name") == SEGMENTATION_MODEL)
+    made = versions.where(F.col("params")["clusters"] == name).select("version").first()
+    if made is None:  # stopped between writing the segments and saving the model
+        segment_customers(spark, data_dir)
+        return segment_model(spark, data_dir)
+    return registry.load(spark, root, SEGMENTATION_MODEL, PipelineModel.load, made[0])
+
+
+def segment_migration(spark: SparkSession, data_dir: str, cutoff: str = churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Which customers moved between segments since ``cutoff``?
+
+    Their recency, frequency and monetary value at that time are judged by
+    the model of today's segments, with its means, deviations and centres, so
+    both columns use the same cluster numbers.  Saves the number of customers
+    per pair of clusters as table ``segment_migration``."""
+    model = segment_model(spark, data_dir)
+    earlier = seg.assign_by_model(model, churn.features_as_of(clean_lines(spark, data_dir), cutoff))
+    now = current_segments(spark, data_dir).select("CustomerID", F.col("Cluster").alias("ToCluster"))
+    moves = now.join(earlier.withColumnRenamed("Cluster", "FromCluster"), "CustomerID", "left").select(
+        "CustomerID", "FromCluster", "ToCluster", (F.col("FromCluster") != F.col("ToCluster")).alias("moved")
+    )
+    moves = cut_lineage(moves)
+    counts = moves.groupBy("FromCluster", "ToCluster").agg(F.count(F.lit(1)).alias("customers"))
+    warehouse.write_table(counts, workspace(spark, data_dir), MIGRATION_TABLE)
+    return moves
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +244,20 @@ def profiles(segments: DataFrame, texts: DataFrame | None) -> DataFrame:
     return centroids.select("Cluster", persona.alias("Persona"), "Recency", "Frequency", "MonetaryValue")
 
 
+def _profiles_stamp(spark: SparkSession, data_dir: str) -> str | None:
+    """Names the segments and persona texts that profiles are made of."""
+    segments = saved_segments(spark, data_dir)
+    texts = tables.table_path(data_dir, "persona_texts")
+    return segments and f"-{os.path.basename(segments)}{warehouse.input_stamp(spark, texts)}"
+
+
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles per cluster; writes the profiles table and the persona JSON."""
-    result = profiles(current_segments(spark, data_dir), tables.persona_texts(spark, data_dir))
+    segments = current_segments(spark, data_dir)
+    stamp = _profiles_stamp(spark, data_dir)
     root = workspace(spark, data_dir)
-    warehouse.write_table(result, root, PROFILES_TABLE)
-    saved = warehouse.read_table(spark, root, PROFILES_TABLE)
+    folder = warehouse.write_table(profiles(segments, tables.persona_texts(spark, data_dir)), root, PROFILES_TABLE, stamp)
+    saved = spark.read.parquet(folder)
     persona_files.export_personas_json(
         saved, f"{root}/{PERSONAS_FILE}", id_col="Cluster", text_col="Persona"
     )
@@ -207,10 +265,11 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace(spark, data_dir)
-    if not warehouse.table_exists(spark, root, PROFILES_TABLE):
-        return profile_clusters(spark, data_dir)
-    return warehouse.read_table(spark, root, PROFILES_TABLE)
+    """The saved profiles of the current segments and persona texts, made
+    first if there are none."""
+    stamp = _profiles_stamp(spark, data_dir)
+    folder = stamp and warehouse.current_version(spark, workspace(spark, data_dir), PROFILES_TABLE, stamp)
+    return spark.read.parquet(folder) if folder else profile_clusters(spark, data_dir)
 
 
 def personas_for(segments: DataFrame, profile_rows: DataFrame) -> DataFrame:

@@ -205,9 +205,10 @@ def test_csv_export_reads_back_exactly(spark):
     rows = [
         ("1,2", datetime.datetime(2011, 1, 2, 3, 4, 5), 7, "Spain ", "A", 'say "x"', 3, decimal.Decimal("1.500"), decimal.Decimal("4.500")),
         ("C3", datetime.datetime(2011, 1, 2, 0, 0, 0), 8, " UK", "B", "two\nlines ½", -1, decimal.Decimal("2.000"), decimal.Decimal("-2.000")),
+        ("\\N", datetime.datetime(2011, 1, 3, 0, 0, 0), 9, "\\\\N", "\\N\n", "\\", 1, decimal.Decimal("0.000"), decimal.Decimal("0.000")),
         ("4", datetime.datetime(2011, 1, 3, 0, 0, 0), 9, " ", "C", None, 1, decimal.Decimal("0.000"), decimal.Decimal("0.000")),
     ]
     df = spark.createDataFrame(rows, schemas.SALES_SUMMARY)
     path = os.path.join(folder, "sales_summary")
     csv_exports.write_csv(df, path)
-    assert sorted(csv_exports.read_csv(spark, path, schemas.SALES_SUMMARY).collect()) == sorted(df.collect())
+    assert rows_of(csv_exports.read_csv(spark, path, schemas.SALES_SUMMARY)) == rows_of(df)
