@@ -1,16 +1,15 @@
 """Removal of lines that repeat, exactly or nearly, within and across
 documents.
 
-Lines are normalised and fingerprinted by SimHash over their words.  Lines
-whose fingerprints differ in few bits must agree in some of the blocks that
-the bits are cut into, so lines are joined on those blocks.  Candidates are
-verified by edit similarity, and of each connected group one line stays.
+A line is cut into blocks of words, each with a SimHash fingerprint: what
+changes in one block leaves the fingerprints of the others as they are, so by
+the pigeonhole principle near copies agree in at least one of them.  Lines are
+joined on these fingerprints and verified by edit similarity, and of each
+connected group one line stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -21,14 +20,19 @@ from basketry.llm.graph import connected_components, unite
 from basketry.session import cut_lineage
 from basketry.sources.tables import table_path
 
-#: Fingerprints that a task joins, about.
-TASK_ROWS = 200_000
 #: Characters of lines that are fingerprinted at a time, or one longer line.
 BATCH_CHARS = 1 << 20
 #: Any odd number that is large and has no pattern.
 BASE = 0x9E3779B97F4A7C15
 #: The bytes that separate words.
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+#: Words of a block at the start or end of a line: each about 3/4 of the next.
+BLOCKS = np.array([0, 1, *sorted(k << i for i in range(30) for k in (2, 3))])
+#: Words of a window, and the number of windows that stand for a line.
+WINDOW, WINDOWS = 6, 3
+KEYS = [f"key{i}" for i in range(4 + WINDOWS)]
+#: Lines, and characters of lines, that are compared with each other in a task.
+GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
 #: Up to so many places of lines (24 bytes each) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -78,8 +82,33 @@ def word_hashes(text: np.ndarray, space: np.ndarray, starts: np.ndarray) -> np.n
     return (mixed_bits(np.add.reduceat(digits, starts) * back[starts]) >> np.uint64(32)).astype(np.int64)
 
 
-def names_and_fingerprints(lines: pd.Series) -> pd.DataFrame:
-    """``name_and_fingerprint`` for lines that are read as one text."""
+def block_fingerprints(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash fingerprints of blocks of words, which also tell the blocks'
+    sizes apart; 0 for empty blocks."""
+    places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    prints = mixed_bits(majority_bits(words[places], sizes) + sizes.astype(np.uint64))
+    return np.where(sizes > 0, prints, np.uint64(0))
+
+
+def window_fingerprints(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For lines of more than two windows, the windows with the smallest
+    hashes, by ``WINDOWS`` hash functions; 0 for others.  They find long lines
+    with changes in several places."""
+    found = [np.zeros(len(sizes), np.uint64) for _ in range(WINDOWS)]
+    long = np.flatnonzero(sizes > 2 * WINDOW)
+    if len(long):
+        windows = np.zeros(len(words), np.uint64)
+        for i in range(WINDOW):
+            windows = windows * np.uint64(BASE) + np.roll(words, -i)
+        ends = np.column_stack([starts[long], starts[long] + sizes[long] - WINDOW + 1]).ravel()
+        for seed, keys in enumerate(found, 1):
+            hashes = np.append(mixed_bits(windows + np.uint64(seed)), np.uint64(0))
+            keys[long] = np.minimum.reduceat(hashes, ends)[::2]
+    return found
+
+
+def marks_of_text(lines: pd.Series) -> pd.DataFrame:
+    """``line_marks`` of lines that are read as one text."""
     text = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), np.uint8)
     space = SPACE[text]
     after_word = ~np.append(True, space[:-1])
@@ -92,102 +121,91 @@ def names_and_fingerprints(lines: pd.Series) -> pd.DataFrame:
     cuts = [0, *np.cumsum(kept)[ends].tolist()]
     names = np.fromiter((xxhash.xxh64_intdigest(spaced[a:b]) for a, b in zip(cuts, cuts[1:])), "<u8", len(lines))
 
-    # the repetitions of a word are numbered, so that lines differ by how often they repeat it
-    words = word_hashes(text, space, starts) if len(starts) else np.zeros(0, np.int64)
-    words = np.sort(np.repeat(np.arange(len(lines)) << 32, sizes) | words)
-    first = np.flatnonzero(np.diff(words, prepend=-1))
-    repetition = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
-    prints = majority_bits(mixed_bits(words & 0xFFFFFFFF | repetition << 32), sizes)
-
-    found = pd.DataFrame({"name": names.view("<i8"), "fingerprint": prints.view("<i8")}, dtype="Int64")
-    return found.where(pd.Series(sizes > 0))
-
-
-def name_and_fingerprint(lines: pd.Series) -> pd.DataFrame:
-    """A hash of the normalised line, which names it, and its SimHash
-    fingerprint over its words; nulls for blank lines."""
+    words = mixed_bits(word_hashes(text, space, starts)) if len(starts) else np.zeros(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    # a line that is a tenth shorter has one of these two sizes of block as well
+    size = BLOCKS[np.searchsorted(BLOCKS, sizes // 2, "right") - 1]
+    smaller = BLOCKS[np.searchsorted(BLOCKS, sizes * 9 // 20, "right") - 1]
+    smaller = np.where(smaller < size, smaller, 0)
+    keys = [
+        block_fingerprints(words, place, block) for block in (size, smaller) for place in (first, first + sizes - block)
+    ]
+    keys += window_fingerprints(words, first, sizes)
+    found = {"name": np.where(sizes > 0, names | np.uint64(1), np.uint64(0)), **dict(zip(KEYS, keys))}
+    return pd.DataFrame({name: values.view("<i8") for name, values in found.items()})
+
+
+def line_marks(lines: pd.Series) -> pd.DataFrame:
+    """A hash of the normalised line, which names it, and the fingerprints of
+    its blocks and windows.  0 stands for none: a blank line has no name, a
+    line of one word no blocks."""
     portion = lines.str.len().cumsum() // BATCH_CHARS
-    found = [names_and_fingerprints(part) for _, part in lines.groupby(portion)]
-    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"name": [], "fingerprint": []}, dtype="Int64")
-
-
-def block_masks(max_bits: int, rows: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_bits`` agree under at
-    least one.  More rows get more and longer masks, which changes how many
-    others each is compared with, not what is found."""
-    for shared in (1, 2, 3):
-        blocks = max_bits + shared
-        edges = [round(i * 64 / blocks) for i in range(blocks + 1)]
-        if rows >> (64 * shared // blocks) < 64:
-            break
-    bits = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(bits, shared)]
-
-
-def near_lines(lines: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between the names of lines (name, fingerprint, part) whose
-    fingerprints differ in at most ``max_bits``.  Where ``part`` is null, the
-    links are enough to connect all such lines; where it is not, they are all
-    the pairs from different parts."""
-    rows = lines.count()
-    masks = block_masks(max_bits, rows)
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    tasks = max(1, len(masks) * rows // TASK_ROWS)
-    under = lambda mask: F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))
-    keys = F.array(*(F.struct(F.lit(i).alias("mask"), under(m).alias("key")) for i, m in enumerate(signed)))
-    dealt = (
-        lines.withColumn("at", F.explode(keys))
-        .select("name", "fingerprint", "part", "at.*")
-        .withColumn("task", F.pmod(F.xxhash64("mask", "key"), F.lit(tasks)))
-    )
-
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["mask", "key"])
-        names, prints = rows["name"].to_numpy("int64"), rows["fingerprint"].to_numpy("int64")
-        parts = None if rows["part"].isna().any() else rows["part"].to_numpy("int64")
-        new = np.flatnonzero((np.diff(rows["mask"]) != 0) | (np.diff(rows["key"]) != 0)) + 1
-        ends = np.repeat(np.append(new, len(rows)), np.diff([0, *new, len(rows)]))
-        values, place = np.unique(names, return_inverse=True)
-        root, found = np.arange(len(values)), [np.zeros((0, 2), np.int64)]
-        first, step = np.arange(len(rows)), 1
-        while len(first := first[first + step < ends[first]]):  # those with another row that far on in their block
-            near = first[np.bitwise_count((prints[first] ^ prints[first + step]).view(np.uint64)) <= max_bits]
-            if parts is None:
-                root = unite(root, place[near], place[near + step])
-            else:
-                near = near[parts[near] != parts[near + step]]
-                found.append(np.column_stack([names[near], names[near + step]]))
-            step += 1
-        if parts is not None:
-            return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
-
-    links = dealt.groupBy("task").applyInPandas(join, "a long, b long")
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def most_edits(x: str, y: str) -> int:
-    """An upper bound of the edit distance: from the first words that differ to
-    the last, every other word is written anew."""
-    a, b = x.split(" "), y.split(" ")
-    for _ in range(2):  # equal words at the start, then at the end
-        equal = next((i for i, (p, q) in enumerate(zip(a, b)) if p != q), min(len(a), len(b)))
-        a, b = a[equal:][::-1], b[equal:][::-1]
-    if len(a) == len(b):
-        return sum(max(len(p), len(q)) for p, q in zip(a, b) if p != q)
-    return max(len(" ".join(a)), len(" ".join(b))) + 1
-
-
-def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
-    """The links (a, b) between line names with ``same``: whether the lines'
-    edit distance is small enough for their length.  The lines are fetched
-    from the documents where they stand first."""
-    names = links.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = cut_lineage(names.join(distinct, "name").select("name", "first.document", "first.position"))
-    places = wanted.groupBy("document").agg(F.collect_list(F.struct("name", "position")).alias("places"))
-    if wanted.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    found = [marks_of_text(part) for _, part in lines.groupby(portion)]
+    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({n: [] for n in ["name", *KEYS]}, dtype="int64")
+
+
+def within_edits(x: str, y: str, most: int) -> bool:
+    """Whether at most ``most`` edits turn one text into the other, by bit
+    vectors (Myers 1999) over what differs between their ends."""
+    for _ in range(2):  # equal characters at the start, then at the end
+        low, high = 0, min(len(x), len(y))
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if x[low:middle] == y[low:middle] else (low, middle - 1)
+        x, y = x[low:][::-1], y[low:][::-1]
+    if max(len(x), len(y)) <= most or abs(len(x) - len(y)) > most or not x or not y:
+        return max(len(x), len(y)) <= most
+    places: dict[str, int] = {}
+    for i, letter in enumerate(y):
+        places[letter] = places.get(letter, 0) | 1 << i
+    every, top, edits = (1 << len(y)) - 1, 1 << (len(y) - 1), len(y)
+    more, less = every, 0  # where the distance grows or falls from one letter of y to the next
+    for left, letter in zip(range(len(x) - 1, -1, -1), x):
+        equal = places.get(letter, 0)
+        across = ((equal & more) + more ^ more) | equal | less
+        up, down = less | every & ~(across | more), more & across
+        edits += bool(up & top) - bool(down & top)
+        if edits - left > most:
+            return False
+        up, down = (up << 1 | 1) & every, down << 1 & every
+        more, less = down | every & ~(equal | less | up), up & (equal | less)
+    return edits <= most
+
+
+def letter_counts(lines: np.ndarray) -> np.ndarray:
+    """How often the letters of 32 sorts occur in each line."""
+    codes = (np.frombuffer(line.encode("utf-32-le"), "<u4") & 31 for line in lines)
+    return np.array([np.bincount(c, minlength=32) for c in codes], np.int32).reshape(-1, 32)
+
+
+def similar_lines(groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_similarity: float) -> pd.DataFrame:
+    """Links (a, b) that connect the lines that are similar enough within each
+    group, directly or by others."""
+    order = np.lexsort((lines.astype(str), groups))
+    groups, lines = groups[order], lines[order]
+    values, place = np.unique(names[order], return_inverse=True)
+    lengths, counts = np.array([len(line) for line in lines]), letter_counts(lines)
+    new = np.flatnonzero(np.diff(groups)) + 1
+    ends = np.repeat(np.append(new, len(groups)), np.diff([0, *new, len(groups)]))
+    root, first, step = np.arange(len(values)), np.arange(len(groups)), 1
+    while len(first := first[first + step < ends[first]]):  # those with another line that far on in their group
+        a = first[root[place[first]] != root[place[first + step]]]
+        most = (np.maximum(lengths[a], lengths[a + step]) * (1 - min_similarity) + 1e-9).astype(np.int64)
+        # an edit changes the counts of two sorts of letters by one at most
+        near = np.abs(counts[a] - counts[a + step]).sum(1) <= 2 * most
+        a, most = a[near], most[near]
+        same = np.array([within_edits(lines[i], lines[i + step], m) for i, m in zip(a, most.tolist())], bool)
+        root = unite(root, place[a[same]], place[a[same] + step])
+        step += 1
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
+
+
+def texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """(name, line) of the lines that stand at ``document`` and ``position``."""
+    wanted = places.groupBy("document").agg(F.collect_list(F.struct("name", "position")).alias("places"))
+    if places.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     @F.pandas_udf("array<struct<name: long, line: string>>")
     def pick(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -197,98 +215,121 @@ def similar(links: DataFrame, distinct: DataFrame, docs: DataFrame, min_similari
             found.append([{"name": w["name"], "line": " ".join(lines[w["position"]].lower().split())} for w in wanted])
         return pd.Series(found, dtype=object)
 
-    texts = (
-        docs.join(places, "document")
-        .select(F.explode(pick("text", "places")).alias("found"))
-        .select("found.*")
-        .dropDuplicates(["name"])
+    found = docs.join(wanted, "document").select(F.explode(pick("text", "places")).alias("found"))
+    return found.select("found.*").dropDuplicates(["name"])
+
+
+def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) that connect the names of similar lines.
+
+    Lines that share a fingerprint meet.  Where very many share one, they are
+    dealt to blocks, and every two blocks meet in a task of their own."""
+    keys = F.array_distinct(F.filter(F.array(*KEYS), lambda key: key != 0))
+    keyed = distinct.select("name", F.explode(keys).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    keyed = cut_lineage(keyed.join(shared, "key"))
+    wanted = keyed.select("name").distinct()
+    places = cut_lineage(distinct.join(wanted, "name").select("name", "first.document", "first.position"))
+    lines = cut_lineage(texts_of(places, docs))
+
+    sized = keyed.join(lines.select("name", F.length("line").alias("chars")), "name")
+    sizes = sized.groupBy("key").agg(
+        F.ceil(F.greatest(F.count("*") / GROUP_LINES, F.sum("chars") / GROUP_CHARS)).cast("int").alias("blocks")
     )
-    texts = cut_lineage(texts)
-    both = links.join(texts.select(F.col("name").alias("a"), F.col("line").alias("x")), "a").join(
-        texts.select(F.col("name").alias("b"), F.col("line").alias("y")), "b"
+    block = F.pmod(F.xxhash64("name"), F.greatest("blocks", F.lit(1))).cast("int")
+    others = F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)
+    meeting = (
+        keyed.join(sizes, "key")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select("name", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
+        .join(lines, "name")
     )
-    most = F.greatest(F.length("x"), F.length("y")) * (1 - min_similarity) + 1e-9
-    within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), F.floor(edits).cast("int")) >= 0
+    total = sized.agg(F.count("*"), F.sum("chars")).first()
+    tasks = 1 + total[0] * 4 // GROUP_LINES // 16 + (total[1] or 0) // GROUP_CHARS
 
-    @F.pandas_udf("long")
-    def bound(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        return pd.Series(list(map(most_edits, xs, ys)), dtype="int64")
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        return similar_lines(*(part[c].to_numpy() for c in ("meeting", "name", "line")), min_similarity)
 
-    # the bound settles most pairs, and those left are first tried with fewer edits, which takes less time
-    return cut_lineage(both.select("a", "b", ((bound("x", "y") <= most) | within(most / 8) | within(most)).alias("same")))
+    dealt = meeting.withColumn("task", F.pmod("meeting", F.lit(tasks)))
+    return dealt.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     """(document, position) of every line to remove, from (document, id,
     text); see ``drop_repeated_lines``."""
-    marks = F.pandas_udf(name_and_fingerprint, "name long, fingerprint long")
+    marks = F.pandas_udf(line_marks, ", ".join(f"{name} long" for name in ["name", *KEYS]))
     lines = (
         docs.select("document", "id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("marks", marks("line"))
         .select("document", "id", "position", "marks.*")
     )
-    lines = cut_lineage(lines).where("name IS NOT NULL")  # a filter before would mark every line twice
-    first = F.min(F.struct("id", "document", "position")).alias("first")
-    distinct = cut_lineage(lines.groupBy("name", "fingerprint").agg(first))
-
-    leaders = distinct.groupBy("fingerprint").agg(F.min("name").alias("name"))
-    equal_prints = (
-        distinct.join(leaders.withColumnRenamed("name", "leader"), "fingerprint")
-        .where("name <> leader")
-        .select(F.col("name").alias("a"), F.col("leader").alias("b"))
+    lines = cut_lineage(lines).where("name <> 0")  # a filter before would mark every line twice
+    distinct = lines.groupBy("name").agg(
+        F.min(F.struct("id", "document", "position")).alias("first"),
+        F.count("*").alias("lines"),
+        *[F.min(key).alias(key) for key in KEYS],
     )
-    links = near_lines(leaders.withColumn("part", F.lit(None).cast("long")), max_bits)
-    links = similar(cut_lineage(links.unionByName(equal_prints)), distinct, docs, min_similarity)
-    same, failed = links.where("same").select("a", "b"), links.where("NOT same")
-
-    if not failed.isEmpty():
-        # a link that failed may have stood for others: look for them between
-        # the parts into which it has split its group
-        around = connected_components(links.select("a", "b"))
-        broken = failed.select(F.col("a").alias("node")).join(around, "node").select("component").distinct()
-        unclear = around.join(broken, "component", "left_semi").select(F.col("node").alias("name"))
-        parts = connected_components(same).select(F.col("node").alias("name"), F.col("component").alias("part"))
-        unclear = distinct.join(unclear, "name", "left_semi").join(parts, "name", "left")
-        unclear = cut_lineage(unclear.select("name", "fingerprint", F.coalesce("part", "name").alias("part")))
-        more = similar(cut_lineage(near_lines(unclear, max_bits)), distinct, docs, min_similarity)
-        same = same.unionByName(more.where("same").select("a", "b"))
-
-    groups = connected_components(same)
-    named = distinct.join(groups, F.col("name") == F.col("node"), "left").select(
-        "name", "first", F.coalesce("component", "name").alias("component")
+    distinct = cut_lineage(distinct)
+    groups = connected_components(near_lines(distinct, docs, min_similarity))
+    linked = distinct.join(groups, F.col("name") == F.col("node")).select("name", "first", "component")
+    kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
+    # lines that stand alone lose nothing and need not be looked up
+    repeated = (
+        linked.join(kept, "component")
+        .select("name", "kept")
+        .unionByName(distinct.where("lines > 1").join(linked, "name", "left_anti").select("name", F.col("first").alias("kept")))
     )
-    kept = named.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = named.join(kept, "component").select("name", "kept")
     return (
-        lines.join(kept, "name")
+        lines.select("name", "document", "position")
+        .join(repeated, "name")
         .where("document <> kept.document OR position <> kept.position")
         .select("document", "position")
     )
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The documents without repeated lines, and ``dropped_lines``, their number.
 
     Lines are compared in lower case with single spaces.  Lines are linked if
-    they are equal, or if their fingerprints differ in at most ``max_bits``
-    and at least ``min_similarity`` of the longer one remains when the edits
-    between them are counted.  Of linked lines the first stays, by document
-    id, then position.  Blank lines always stay.  Null texts stay null; a text
-    all of whose lines stand elsewhere becomes empty.  Rows that repeat both
-    id and text are treated as one document and keep the same lines."""
-    document = F.xxhash64(id_col, text_col)
-    texts = docs.select(document.alias("document"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    dropped = repeated_lines(texts, max_bits, min_similarity).distinct()
+    they are equal, or if at least ``min_similarity`` of the longer one
+    remains when the edits between them are counted and they share a run of
+    words: all of the first or the last half, or one of a long line's
+    windows.  Lines with one word changed, added or removed always do.  Of
+    linked lines the first stays, by document id, then position.
+
+    Blank lines always stay.  Null texts stay null; a text all of whose lines
+    stand elsewhere becomes empty.  Rows that repeat both id and text are
+    treated as one document and keep the same lines.  Other columns stay as
+    they are, but one named ``dropped_lines`` is replaced."""
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(id_col, text_col).alias("document"),
+        F.col(id_col).alias("id"),
+        F.col(text_col).alias("text"),
+    )
+    dropped = repeated_lines(rows.select("document", "id", "text"), min_similarity).distinct()
     dropped = dropped.groupBy("document").agg(F.collect_list("position").alias("dropped"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("dropped", i))
-    return (
-        docs.withColumn("document", document)
-        .join(dropped, "document", "left")
-        .withColumn(text_col, F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .withColumn("dropped_lines", F.coalesce(F.size("dropped"), F.lit(0)))
-        .select(*docs.columns, "dropped_lines")
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+        def kept(text, positions):
+            if text is None:
+                return None
+            gone = set(positions)
+            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+        return pd.Series([kept(t, d) for t, d in zip(texts, dropped)], dtype=object)
+
+    some = F.col("dropped").isNotNull()
+    left = F.when(some, without(F.when(some, F.col("text")), "dropped")).otherwise(F.col("text"))
+    joined = rows.join(dropped, "document", "left").withColumn("left", left)
+    others = [c for c in docs.columns if c != "dropped_lines"]
+    return joined.select(
+        *[F.col("left").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in others],
+        F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"),
     )
 
 

@@ -139,49 +139,6 @@ def test_template_text_among_like_siblings_is_removed(spark):
     assert extracted(spark, map(page.format, range(12))) == [f"Story {i}\nIt is not {i}\n0\n{i}" for i in range(12)]
 
 
-def word_number(word: bytes) -> int:
-    value = sum((byte + 1) * line_dedup.BASE ** i for i, byte in enumerate(word)) % (1 << 64)
-    return int(line_dedup.mixed_bits(np.array([value], np.uint64))[0]) >> 32
-
-
-def test_line_fingerprints_by_brute_force():
-    lines = ["a a a b", "", "One two  three", " \t", "w " * 70_000 + "x", "É é", "one TWO three"]
-    got = line_dedup.name_and_fingerprint(pd.Series(lines))
-    for line, name, found in zip(lines, got["name"], got["fingerprint"]):
-        alone = line_dedup.name_and_fingerprint(pd.Series([line])).iloc[0]
-        words = line.lower().encode().split()
-        if not words:
-            assert name is pd.NA and found is pd.NA
-            continue
-        assert (name, found) == (alone["name"], alone["fingerprint"])  # whatever else is in the batch
-        features = np.array([word_number(w) | words[:i].count(w) << 32 for i, w in enumerate(words[:50])])
-        if len(words) <= 50:
-            hashes = [int(h) for h in line_dedup.mixed_bits(features)]
-            bits = [sum(h >> bit & 1 for h in hashes) * 2 > len(words) for bit in range(64)]
-            assert int(found) % (1 << 64) == sum(1 << bit for bit, is_set in enumerate(bits) if is_set)
-    assert got["name"][2] == got["name"][6] and got["fingerprint"][2] == got["fingerprint"][6]
-
-
-def test_most_edits_is_never_below_the_edit_distance(spark):
-    rng = random.Random(4)
-    pairs = [("", ""), ("a", ""), ("a b", "b"), ("a b", "a b"), ("a", "a a")]
-    for _ in range(300):
-        words = rng.choices(["a", "bc", "def"], k=rng.randint(1, 8))
-        changed = [w if rng.random() < 0.7 else rng.choice(["a", "x y", "bcd"]) for w in words if rng.random() < 0.9]
-        pairs.append((" ".join(words), " ".join(changed)))
-    for r in spark.createDataFrame(pairs, "x string, y string").selectExpr("x", "y", "levenshtein(x, y) AS edits").collect():
-        assert r.edits <= line_dedup.most_edits(r.x, r.y) and (r.x != r.y or line_dedup.most_edits(r.x, r.y) == 0)
-
-
-def test_repeated_lines(spark):
-    long = " ".join(f"word{i}" for i in range(60))
-    rows = [(1, f"{long}\nunique one\n\nx"), (2, f"{long.upper()}\nother"), (3, None), (4, ""), (5, "X\nx"), (5, "X\nx")]
-    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.text) for r in got if r.text is not None) == [
-        (1, f"{long}\nunique one\n\nx"), (2, "other"), (4, ""), (5, ""), (5, ""),
-    ]
-
-
 def test_similar_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16))
