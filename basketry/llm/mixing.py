@@ -86,7 +86,8 @@ def mix(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str
     whole as often as its budget allows, at most ``max_epochs`` times, and
     then in a seeded order up to the last document that the budget covers.
     Null languages and sources count as "".  Null and empty texts have no
-    tokens and come along.  Repeated rows are chosen together.  The table of
+    tokens and come along.  Repeated rows are chosen together.  A column that
+    is named ``epoch`` already is replaced.  The table of
     sources must fit on one machine; documents are only filtered, not moved."""
     source, lang = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source", "lang"))
     domain = F.lit("web")
@@ -96,11 +97,11 @@ def mix(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str
     leaf = F.concat_ws("\t", domain, lang, source)
 
     def order(epoch: Column) -> Column:
-        return F.xxhash64(F.lit(mixture.seed), epoch, F.col(id_col))
+        return F.xxhash64(F.lit(mixture.seed), epoch, F.col("id"))
 
     tokens = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"\S+")).cast("long")
     named = [domain.alias("domain"), lang.alias("lang"), source.alias("source")]
-    sizes = docs.select(leaf.alias("leaf"), *named, F.col(id_col), tokens.alias("tokens"))
+    sizes = docs.select(leaf.alias("leaf"), *named, F.col(id_col).alias("id"), tokens.alias("tokens"))
     found = sizes.groupBy("leaf", *LEAF).agg(F.sum("tokens").alias("tokens")).collect()
     total = {tuple(r[c] for c in LEAF): r["tokens"] for r in found}
     budgets = leaf_budgets(total, mixture, mixture.share * sum(total.values()))
@@ -137,11 +138,11 @@ def mix(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str
     kept = F.filter(
         read, lambda e: (e < F.col("epochs")) | F.coalesce(order(F.col("epochs")) <= F.col("last"), F.lit(False))
     )
+    rows = docs.select(F.struct("*").alias("row"), leaf.alias("leaf"), F.col(id_col).alias("id"))
     return (
-        docs.withColumn("leaf", leaf)
-        .join(leaves, "leaf")
+        rows.join(leaves, "leaf")
         .withColumn("epoch", F.explode(kept))
-        .select(*docs.columns, "epoch")
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"], "epoch")
     )
 
 

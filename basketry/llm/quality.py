@@ -98,8 +98,10 @@ def score_quality(
 
     ``labels`` has the id and quality (1 good, 0 bad, null ignored).  At most
     ``max_examples`` labelled documents are used, chosen by a hash of their
-    id; ids that repeat count once.  Null and empty texts have no n-grams and get the score of the bias;
-    without labels every score is above 0.5.  Repeated rows are scored each."""
+    id; ids that repeat count once.  Null and empty texts have no n-grams and
+    get the score of the bias; without labels every score is above 0.5.
+    Repeated rows are scored each.  A column that is named ``score`` already
+    is replaced."""
     known = labels.where("quality IS NOT NULL").select(
         F.col(id_col).alias("key"), (F.col("quality") == 1).alias("good")
     )

@@ -25,8 +25,8 @@ FOLDS = 3
 
 @dataclass
 class Chain:
-    """Models of the categories in order: a weight for each word, for each
-    earlier category, and the bias."""
+    """Models of the categories in order: a weight for each word, for each step
+    of the earlier categories' probabilities, and the bias."""
 
     words: dict[str, int]
     weights: list[np.ndarray]
@@ -43,23 +43,29 @@ class Chain:
         return known
 
 
+def steps(earlier: np.ndarray) -> np.ndarray:
+    """Which tenths each earlier probability reaches, as ten columns for each,
+    so that all features are either there or not."""
+    return np.repeat(earlier, 10, axis=1) > np.tile(np.arange(10) / 10 + 0.05, earlier.shape[1])
+
+
 def predict(rows: list[np.ndarray], earlier: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``weights``: words, then earlier categories, then the bias."""
-    n = earlier.shape[1]
+    """``weights``: words, then the steps of earlier categories, then the bias."""
+    reached = steps(earlier)
     by_word = np.array([weights[r].sum() for r in rows])
-    return probability(by_word + earlier @ weights[len(weights) - 1 - n : -1] + weights[-1])
+    return probability(by_word + reached @ weights[len(weights) - 1 - reached.shape[1] : -1] + weights[-1])
 
 
 def fit(rows: list[np.ndarray], earlier: np.ndarray, n_words: int, positive: np.ndarray) -> np.ndarray:
-    """Earlier probabilities are given in tenths, as that many features, so
-    that all features are either there or not."""
-    n = earlier.shape[1]
+    """Weights as ``predict`` reads them; without positive examples, or any at
+    all, nothing belongs to the category."""
+    reached = steps(earlier)
     if positive.all() or not positive.any():
-        return np.append(np.zeros(n_words + n), 1.0 if positive.all() else -1.0)
-    steps = [np.flatnonzero(np.repeat(p, 10) > np.tile(np.arange(10) / 10 + 0.05, n)) for p in earlier]
-    values = np.concatenate([np.ones(n_words), np.full(10 * n, 0.1)])
-    weights = fit_hinge([np.append(r, n_words + s) for r, s in zip(rows, steps)], values, positive)
-    return np.concatenate([weights[:n_words], weights[n_words:-1].reshape(n, 10).mean(1), weights[-1:]])
+        return np.append(np.zeros(n_words + reached.shape[1]), 1.0 if positive.any() else -1.0)
+    values = np.concatenate([np.ones(n_words), np.full(reached.shape[1], 0.1)])
+    found = [np.append(r, n_words + np.flatnonzero(s)) for r, s in zip(rows, reached)]
+    weights = fit_hinge(found, values, positive)
+    return np.append(weights[:-1] * values, weights[-1])
 
 
 def telling_words(examples: DataFrame, categories: list[str], most: int) -> list[str]:
@@ -118,7 +124,8 @@ def fit_chain(
 
 def with_categories(docs: DataFrame, chain: Chain, categories: list[str], text_col: str = "text") -> DataFrame:
     """The documents with ``categories``: a struct of a probability for each.
-    Null and empty texts get those of a text without telling words."""
+    Null and empty texts get those of a text without telling words.  A column
+    that is named ``categories`` already is replaced."""
 
     @F.pandas_udf(", ".join(f"{c} double" for c in categories))
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import (
     exact_dedup,
@@ -178,6 +179,35 @@ def test_mix_keeps_to_the_budget(docs):
     assert got.text.map(count).sum() <= 0.5 * total and set(got.epoch) <= {0, 1}
 
 
+def test_mix_leaves_other_columns_alone(docs):
+    names = ["leaf", "epochs", "last", "epoch", "id", "row", "tokens"]
+    clashing = docs.select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    plain = mixing.mix(docs, mixing.PRODUCTION).select("doc_id", "epoch").collect()
+    got = mixing.mix(clashing, mixing.PRODUCTION)
+    assert sorted(got.columns) == sorted(clashing.columns)
+    assert sorted(got.select("doc_id", "epoch").collect()) == sorted(plain)
+    assert {tuple(r) for r in got.select([n for n in names if n != "epoch"]).collect()} == {
+        tuple(f"own {n}" for n in names if n != "epoch")
+    }
+
+
+def test_nothing_is_toxic_without_labels(docs):
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").limit(0)
+    chain, names = toxicity.document_chain(docs, labels)
+    judged = toxicity.with_categories(docs, chain, names).collect()
+    assert judged and all(r.categories.toxic < 0.5 for r in judged)
+
+
+def test_later_categories_use_the_steps_they_learned():
+    """The second category holds where the first is neither clear nor absent,
+    which no single weight for its probability can say."""
+    earlier = np.repeat([[0.0], [0.5], [1.0]], 500, axis=0)
+    middle = earlier[:, 0] == 0.5
+    rows = [np.zeros(0, np.int64)] * 1500
+    weights = toxicity.fit(rows, earlier, 0, middle)
+    assert ((toxicity.predict(rows, earlier, weights) >= 0.5) == middle).all()
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
