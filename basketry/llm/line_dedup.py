@@ -4,12 +4,15 @@ documents.
 A line is cut into blocks of words, each with a SimHash fingerprint: what
 changes in one block leaves the fingerprints of the others as they are, so by
 the pigeonhole principle near copies agree in at least one of them.  Lines are
-joined on these fingerprints and verified by edit similarity, and of each
+joined on these fingerprints, those whose fingerprints as a whole are far
+apart are left out, the others are verified by edit similarity, and of each
 connected group one line stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -30,6 +33,9 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 BLOCKS = np.array([0, 1, *sorted(k << i for i in range(30) for k in (2, 3))])
 #: Words of a window, and the number of windows that stand for a line.
 WINDOW, WINDOWS = 6, 3
+#: Bits in which fingerprints of similar lines differ at most (those of
+#: unrelated lines differ in 32 of 64), for lines of more than ``FEW_WORDS``.
+MAX_BITS, FEW_WORDS = 24, 8
 KEYS = [f"key{i}" for i in range(4 + WINDOWS)]
 #: Lines, and characters of lines, that are compared with each other in a task.
 GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
@@ -107,22 +113,35 @@ def window_fingerprints(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     return found
 
 
+class Text:
+    """Lines read as one text: its bytes in lower case, where words start, and
+    the words' hashes with the first word and the number of words of each line."""
+
+    def __init__(self, lines: list[str] | pd.Series | np.ndarray):
+        self.bytes = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), np.uint8)
+        self.space = SPACE[self.bytes]
+        self.after_word = ~np.append(True, self.space[:-1])
+        self.ends = np.flatnonzero(self.bytes == ord("\n"))
+        starts = np.flatnonzero(~self.space & ~self.after_word)
+        self.sizes = np.diff(np.searchsorted(starts, self.ends), prepend=0)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.words = np.zeros(0, np.uint64)
+        if len(starts):
+            self.words = mixed_bits(word_hashes(self.bytes, self.space, starts))
+
+
 def marks_of_text(lines: pd.Series) -> pd.DataFrame:
     """``line_marks`` of lines that are read as one text."""
-    text = np.frombuffer(("\n".join(lines) + "\n").lower().encode("utf-8", "replace"), np.uint8)
-    space = SPACE[text]
-    after_word = ~np.append(True, space[:-1])
-    ends = np.flatnonzero(text == ord("\n"))
-    starts = np.flatnonzero(~space & ~after_word)
-    sizes = np.diff(np.searchsorted(starts, ends), prepend=0)
+    text = Text(lines)
+    space, after_word, ends, words, first, sizes = (
+        text.space, text.after_word, text.ends, text.words, text.first, text.sizes
+    )
 
     kept = ~space | after_word  # every word and one space after it
-    spaced = np.where(space, ord(" "), text).astype(np.uint8)[kept].tobytes()
+    spaced = np.where(space, ord(" "), text.bytes).astype(np.uint8)[kept].tobytes()
     cuts = [0, *np.cumsum(kept)[ends].tolist()]
     names = np.fromiter((xxhash.xxh64_intdigest(spaced[a:b]) for a, b in zip(cuts, cuts[1:])), "<u8", len(lines))
 
-    words = mixed_bits(word_hashes(text, space, starts)) if len(starts) else np.zeros(0, np.uint64)
-    first = np.cumsum(sizes) - sizes
     # a line that is a tenth shorter has one of these two sizes of block as well
     size = BLOCKS[np.searchsorted(BLOCKS, sizes // 2, "right") - 1]
     smaller = BLOCKS[np.searchsorted(BLOCKS, sizes * 9 // 20, "right") - 1]
@@ -178,23 +197,43 @@ def letter_counts(lines: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(c, minlength=32) for c in codes], np.int32).reshape(-1, 32)
 
 
+def fingerprints(lines: np.ndarray) -> np.ndarray:
+    """SimHash fingerprints of whole lines."""
+    portions = np.array_split(lines, sum(map(len, lines)) // BATCH_CHARS + 1)
+    texts = [Text(part) for part in portions if len(part)]
+    return np.concatenate([majority_bits(t.words, t.sizes) for t in texts] + [np.zeros(0, np.uint64)])
+
+
+def alike(x: str, y: str, most: int) -> bool:
+    """Whether half of the longer line's words are in the other, and at most
+    ``most`` edits turn one into the other."""
+    a, b = x.split(" "), y.split(" ")
+    if 2 * (Counter(a) & Counter(b)).total() < max(len(a), len(b)):
+        return False
+    if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= most:
+        return True  # even if every word that differs is written anew
+    return within_edits(x, y, most)
+
+
 def similar_lines(groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_similarity: float) -> pd.DataFrame:
     """Links (a, b) that connect the lines that are similar enough within each
     group, directly or by others."""
-    order = np.lexsort((lines.astype(str), groups))
+    order = np.lexsort((np.unique(lines, return_inverse=True)[1], groups))
     groups, lines = groups[order], lines[order]
     values, place = np.unique(names[order], return_inverse=True)
     lengths, counts = np.array([len(line) for line in lines]), letter_counts(lines)
+    prints, short = fingerprints(lines), np.array([line.count(" ") < FEW_WORDS for line in lines])
     new = np.flatnonzero(np.diff(groups)) + 1
     ends = np.repeat(np.append(new, len(groups)), np.diff([0, *new, len(groups)]))
     root, first, step = np.arange(len(values)), np.arange(len(groups)), 1
     while len(first := first[first + step < ends[first]]):  # those with another line that far on in their group
         a = first[root[place[first]] != root[place[first + step]]]
+        a = a[short[a] | (np.bitwise_count(prints[a] ^ prints[a + step]) <= MAX_BITS)]
         most = (np.maximum(lengths[a], lengths[a + step]) * (1 - min_similarity) + 1e-9).astype(np.int64)
         # an edit changes the counts of two sorts of letters by one at most
         near = np.abs(counts[a] - counts[a + step]).sum(1) <= 2 * most
         a, most = a[near], most[near]
-        same = np.array([within_edits(lines[i], lines[i + step], m) for i, m in zip(a, most.tolist())], bool)
+        same = np.array([alike(lines[i], lines[i + step], m) for i, m in zip(a, most.tolist())], bool)
         root = unite(root, place[a[same]], place[a[same] + step])
         step += 1
     linked = np.flatnonzero(root != np.arange(len(root)))
@@ -295,10 +334,11 @@ def drop_repeated_lines(
 
     Lines are compared in lower case with single spaces.  Lines are linked if
     they are equal, or if at least ``min_similarity`` of the longer one
-    remains when the edits between them are counted and they share a run of
-    words: all of the first or the last half, or one of a long line's
-    windows.  Lines with one word changed, added or removed always do.  Of
-    linked lines the first stays, by document id, then position.
+    remains when the edits between them are counted, half of its words are in
+    the other, and they share a run of words: all of the first or the last
+    half, or one of a long line's windows.  Lines with one word changed, added
+    or removed always do.  Of linked lines the first stays, by document id,
+    then position.
 
     Blank lines always stay.  Null texts stay null; a text all of whose lines
     stand elsewhere becomes empty.  Rows that repeat both id and text are

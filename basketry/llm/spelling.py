@@ -123,7 +123,8 @@ def near_pairs(a: Words, b: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def best_of(words: Words, at: np.ndarray, others: Words, found: np.ndarray) -> pd.DataFrame:
     """For each word that has near ones, how many and the commonest of them."""
-    order = np.lexsort((others.words[found].astype(str), -others.n[found], at))
+    by_name = np.argsort(np.argsort(others.words))  # as text, not by letter counts
+    order = np.lexsort((by_name[found], -others.n[found], at))
     own, first, counts = np.unique(at[order], return_index=True, return_counts=True)
     best = found[order][first]
     return pd.DataFrame(

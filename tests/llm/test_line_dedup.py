@@ -3,6 +3,7 @@ the test."""
 
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,19 @@ def marks_shared(x, y):
     return bool(a & b)
 
 
+def test_one_changed_word_is_found():
+    """At least nine tenths of near copies, in lines of 5 to 100 words; all
+    that are missed have fingerprints too far apart."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]
+    for size in (5, 8, 10, 20, 41, 100):
+        lines = [rng.choices(words, k=size) for _ in range(300)]
+        copies = [[*line[:at], rng.choice(words), *line[at + 1 :]] for line in lines for at in [rng.randrange(size)]]
+        texts = np.array([" ".join(line) for pair in zip(lines, copies) for line in pair], object)
+        found = line_dedup.similar_lines(np.repeat(np.arange(300), 2), np.arange(600), texts, 0.8)
+        assert len(found) >= 0.97 * 300, (size, len(found))
+
+
 def test_lines_with_one_word_changed_always_meet():
     """Changed, added or removed, in lines of 5 to 100 words."""
     rng = random.Random(7)
@@ -72,7 +86,8 @@ def test_one_line_of_every_group_stays(spark, monkeypatch, group):
     for j, y in enumerate(lines):
         for i, x in enumerate(lines[:j]):
             longest = max(len(x), len(y))
-            if abs(len(x) - len(y)) <= longest / 5 and edits(x, y) <= longest * 0.2 + 1e-9 and marks_shared(x, y) or x == y:
+            common = (Counter(x.split()) & Counter(y.split())).total() / max(len(x.split()), len(y.split()))
+            if x == y or common >= 0.5 and edits(x, y) <= longest * 0.2 + 1e-9 and marks_shared(x, y):
                 root[root == root[j]] = root[i]
     first = {root[i]: i for i in reversed(range(len(lines)))}
     kept = [line for i, line in enumerate(lines) if first[root[i]] == i]
