@@ -36,6 +36,8 @@ WINDOW, WINDOWS = 6, 3
 #: Bits in which fingerprints of similar lines differ at most (those of
 #: unrelated lines differ in 32 of 64), for lines of more than ``FEW_WORDS``.
 MAX_BITS, FEW_WORDS = 24, 8
+#: Sorts of words that are counted to tell how many two lines can share.
+SORTS = 256
 KEYS = [f"key{i}" for i in range(4 + WINDOWS)]
 #: Lines, and characters of lines, that are compared with each other in a task.
 GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
@@ -197,18 +199,22 @@ def letter_counts(lines: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(c, minlength=32) for c in codes], np.int32).reshape(-1, 32)
 
 
-def fingerprints(lines: np.ndarray) -> np.ndarray:
-    """SimHash fingerprints of whole lines."""
+def fingerprints(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """SimHash fingerprints of whole lines, their numbers of words, and how
+    many words of each of ``SORTS`` sorts they have."""
     portions = np.array_split(lines, sum(map(len, lines)) // BATCH_CHARS + 1)
     texts = [Text(part) for part in portions if len(part)]
-    return np.concatenate([majority_bits(t.words, t.sizes) for t in texts] + [np.zeros(0, np.uint64)])
+    sizes = np.concatenate([t.sizes for t in texts])
+    sorts = np.concatenate([t.words for t in texts]) % np.uint64(SORTS)
+    words = np.bincount(np.repeat(np.arange(len(lines)), sizes) * SORTS + sorts.astype(np.int64), minlength=len(lines) * SORTS)
+    return np.concatenate([majority_bits(t.words, t.sizes) for t in texts]), sizes, words.reshape(-1, SORTS).astype(np.int32)
 
 
 def alike(x: str, y: str, most: int) -> bool:
-    """Whether half of the longer line's words are in the other, and at most
-    ``most`` edits turn one into the other."""
+    """Whether two thirds of the longer line's words are in the other, and at
+    most ``most`` edits turn one into the other."""
     a, b = x.split(" "), y.split(" ")
-    if 2 * (Counter(a) & Counter(b)).total() < max(len(a), len(b)):
+    if 3 * (Counter(a) & Counter(b)).total() < 2 * max(len(a), len(b)):
         return False
     if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= most:
         return True  # even if every word that differs is written anew
@@ -222,13 +228,16 @@ def similar_lines(groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_
     groups, lines = groups[order], lines[order]
     values, place = np.unique(names[order], return_inverse=True)
     lengths, counts = np.array([len(line) for line in lines]), letter_counts(lines)
-    prints, short = fingerprints(lines), np.array([line.count(" ") < FEW_WORDS for line in lines])
+    prints, sizes, words = fingerprints(lines)
     new = np.flatnonzero(np.diff(groups)) + 1
     ends = np.repeat(np.append(new, len(groups)), np.diff([0, *new, len(groups)]))
     root, first, step = np.arange(len(values)), np.arange(len(groups)), 1
     while len(first := first[first + step < ends[first]]):  # those with another line that far on in their group
         a = first[root[place[first]] != root[place[first + step]]]
-        a = a[short[a] | (np.bitwise_count(prints[a] ^ prints[a + step]) <= MAX_BITS)]
+        a = a[(sizes[a] <= FEW_WORDS) | (np.bitwise_count(prints[a] ^ prints[a + step]) <= MAX_BITS)]
+        # words of the same sort may differ, so this is the most that two lines can share
+        shared = np.minimum(words[a], words[a + step]).sum(1)
+        a = a[3 * shared >= 2 * np.maximum(sizes[a], sizes[a + step])]
         most = (np.maximum(lengths[a], lengths[a + step]) * (1 - min_similarity) + 1e-9).astype(np.int64)
         # an edit changes the counts of two sorts of letters by one at most
         near = np.abs(counts[a] - counts[a + step]).sum(1) <= 2 * most
@@ -334,8 +343,8 @@ def drop_repeated_lines(
 
     Lines are compared in lower case with single spaces.  Lines are linked if
     they are equal, or if at least ``min_similarity`` of the longer one
-    remains when the edits between them are counted, half of its words are in
-    the other, and they share a run of words: all of the first or the last
+    remains when the edits between them are counted, two thirds of its words
+    are in the other, and they share a run of words: all of the first or the last
     half, or one of a long line's windows.  Lines with one word changed, added
     or removed always do.  Of linked lines the first stays, by document id,
     then position.

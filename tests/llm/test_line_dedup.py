@@ -87,7 +87,7 @@ def test_one_line_of_every_group_stays(spark, monkeypatch, group):
         for i, x in enumerate(lines[:j]):
             longest = max(len(x), len(y))
             common = (Counter(x.split()) & Counter(y.split())).total() / max(len(x.split()), len(y.split()))
-            if x == y or common >= 0.5 and edits(x, y) <= longest * 0.2 + 1e-9 and marks_shared(x, y):
+            if x == y or common >= 2 / 3 and edits(x, y) <= longest * 0.2 + 1e-9 and marks_shared(x, y):
                 root[root == root[j]] = root[i]
     first = {root[i]: i for i in reversed(range(len(lines)))}
     kept = [line for i, line in enumerate(lines) if first[root[i]] == i]
