@@ -39,6 +39,8 @@ MAX_BITS, FEW_WORDS = 24, 8
 #: Sorts of words that are counted to tell how many two lines can share.
 SORTS = 256
 KEYS = [f"key{i}" for i in range(4 + WINDOWS)]
+#: Words that are written anew in one line and in the other, few before many.
+STEPS = sorted(((i, j) for i in range(7) for j in range(7) if i or j), key=sum)
 #: Lines, and characters of lines, that are compared with each other in a task.
 GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
 #: Up to so many places of lines (24 bytes each) are broadcast.
@@ -126,18 +128,27 @@ class Text:
         self.ends = np.flatnonzero(self.bytes == ord("\n"))
         starts = np.flatnonzero(~self.space & ~self.after_word)
         self.sizes = np.diff(np.searchsorted(starts, self.ends), prepend=0)
-        self.first = np.cumsum(self.sizes) - self.sizes
         self.words = np.zeros(0, np.uint64)
         if len(starts):
             self.words = mixed_bits(word_hashes(self.bytes, self.space, starts))
+        self.one_letter = self.space[starts + 1]
+
+    def telling_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, first words and sizes without words of one letter or sign,
+        unless these are most of a line.  Signs between the cells of a table
+        would otherwise decide the fingerprints of all its rows."""
+        line = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        short = np.bincount(line[self.one_letter], minlength=len(self.sizes))
+        kept = ~self.one_letter | (2 * short > self.sizes)[line]
+        sizes = np.bincount(line[kept], minlength=len(self.sizes))
+        return self.words[kept], np.cumsum(sizes) - sizes, sizes
 
 
 def marks_of_text(lines: pd.Series) -> pd.DataFrame:
     """``line_marks`` of lines that are read as one text."""
     text = Text(lines)
-    space, after_word, ends, words, first, sizes = (
-        text.space, text.after_word, text.ends, text.words, text.first, text.sizes
-    )
+    space, after_word, ends = text.space, text.after_word, text.ends
+    words, first, sizes = text.telling_words()
 
     kept = ~space | after_word  # every word and one space after it
     spaced = np.where(space, ord(" "), text.bytes).astype(np.uint8)[kept].tobytes()
@@ -210,6 +221,27 @@ def fingerprints(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate([majority_bits(t.words, t.sizes) for t in texts]), sizes, words.reshape(-1, SORTS).astype(np.int32)
 
 
+def near_rewrite(a: list[str], b: list[str], most: int) -> bool:
+    """Whether words can be turned into others by at most ``most`` edits of
+    letters in the plainest way: where they differ, up to six words on
+    either side are written anew.  If not, there may still be a shorter way."""
+    i = j = edits = 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        for old, new in STEPS:  # until the next word is the same again
+            if a[i + old : i + old + 1] == b[j + new : j + new + 1]:
+                break
+        else:
+            return False
+        edits += max(len(" ".join(a[i : i + old])), len(" ".join(b[j : j + new]))) + (not old or not new)
+        if edits > most:
+            return False
+        i, j = i + old, j + new
+    return edits + sum(len(word) + 1 for word in a[i:] + b[j:]) <= most
+
+
 def alike(x: str, y: str, most: int) -> bool:
     """Whether two thirds of the longer line's words are in the other, and at
     most ``most`` edits turn one into the other."""
@@ -218,7 +250,7 @@ def alike(x: str, y: str, most: int) -> bool:
         return False
     if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= most:
         return True  # even if every word that differs is written anew
-    return within_edits(x, y, most)
+    return near_rewrite(a, b, most) or within_edits(x, y, most)
 
 
 def similar_lines(groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_similarity: float) -> pd.DataFrame:
@@ -274,7 +306,10 @@ def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> D
     dealt to blocks, and every two blocks meet in a task of their own."""
     keys = F.array_distinct(F.filter(F.array(*KEYS), lambda key: key != 0))
     keyed = distinct.select("name", F.explode(keys).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    members = [F.bit_xor(F.xxhash64("name", F.lit(seed))).alias(f"members{seed}") for seed in range(2)]
+    shared = keyed.groupBy("key").agg(F.count("*").alias("lines"), *members).where("lines > 1")
+    # where the same lines share several fingerprints, they meet once
+    shared = shared.groupBy("lines", "members0", "members1").agg(F.min("key").alias("key")).select("key")
     keyed = cut_lineage(keyed.join(shared, "key"))
     wanted = keyed.select("name").distinct()
     places = cut_lineage(distinct.join(wanted, "name").select("name", "first.document", "first.position"))
