@@ -380,8 +380,9 @@ def drop_repeated_lines(
     they are equal, or if at least ``min_similarity`` of the longer one
     remains when the edits between them are counted, two thirds of its words
     are in the other, and they share a run of words: all of the first or the last
-    half, or one of a long line's windows.  Lines with one word changed, added
-    or removed always do.  Of linked lines the first stays, by document id,
+    half, or one of a long line's windows.  Words of one letter or sign do not
+    count there, unless they are most of a line.  Lines with one longer word
+    changed, added or removed share a run, unless that turns this rule round.  Of linked lines the first stays, by document id,
     then position.
 
     Blank lines always stay.  Null texts stay null; a text all of whose lines

@@ -69,6 +69,23 @@ def test_lines_with_one_word_changed_always_meet():
                 assert marks_shared(" ".join(line), " ".join(other)), (size, at)
 
 
+def test_separators_do_not_make_rows_of_a_table_alike():
+    rows = [" | ".join(f"{column}{row}" for row in range(20)) for column in ("price", "weight")]
+    assert not marks_shared(*rows)
+    assert marks_shared(rows[0], rows[0].replace("price3 ", "other "))
+    assert marks_shared("a b c d e f g h", "a b c d e f g x")
+
+
+def test_plain_rewrites_never_take_fewer_edits_than_needed():
+    rng = random.Random(5)
+    for _ in range(2000):
+        x = rng.choices(["a", "bb", "abc", "bcd"], k=rng.randint(1, 8))
+        y = x[: rng.randint(0, 4)] + rng.choices(["a", "x", "abcd"], k=rng.randint(1, 2)) + x[rng.randint(0, 5) :]
+        distance = edits(" ".join(x), " ".join(y))
+        assert not any(line_dedup.near_rewrite(x, y, most) for most in range(distance))
+        assert line_dedup.near_rewrite(x, x, 0)
+
+
 @pytest.mark.parametrize("group", [4_096, 5])
 def test_one_line_of_every_group_stays(spark, monkeypatch, group):
     """Equal results when crowded groups are dealt to many tasks."""
