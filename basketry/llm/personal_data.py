@@ -76,7 +76,8 @@ def sure_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all spans of the strict formats, by start and kind."""
     found = [(0, *span) for span in email_spans(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in CARD.finditer(text):
         if is_card(re.sub("[ -]", "", match[0]) if len(match[0]) < 40 else ""):
@@ -304,10 +305,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
         return F.array_join(F.transform(by_start, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("sure", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+    def number(kind):
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return find_personal_data(docs).select(
         "doc_id",
         *counts,

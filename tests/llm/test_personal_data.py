@@ -37,6 +37,17 @@ def test_sure_spans_equal_the_plain_patterns():
         assert pd_.sure_spans(text) == plain_spans(text), text
     long = "a" * 200_000 + "1" * 200_000 + "@x 4111 1111 1111 1111"
     assert pd_.sure_spans(long)[-1][0] == 2
+    assert (1, 0, 9_006) in pd_.sure_spans("0" * 9_000 + ".1.1.1")
+
+
+def test_documents_are_counted_by_kind(spark, tmp_path):
+    """All addresses and numbers are made up for the test."""
+    texts = ["a@b.example, c@d.example, 10.0.0.1", "+1 (555) 010-0199 or 4111 1111 1111 1111", "10.0.0.1 10.0.0.2 x@y.example", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pd_.document_personal_data(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        kinds = [k for k, _, _ in plain_spans(text or "")]
+        assert [got[i][f"n_{name}"] for name in pd_.KINDS] == [kinds.count(k) for k in range(4)]
 
 
 @pytest.fixture(scope="module")
