@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.trees import TreeEnsemble
-from basketry.session import cut_lineage, ensure_checkpoint_dir
+from basketry.session import compact, cut_lineage, ensure_checkpoint_dir
 from basketry.sources import warehouse
 from basketry.sources.tables import table_path
 
@@ -44,6 +43,8 @@ SPELLED_LOCAL = re.compile(r"[\w.%+-]{1,64}\Z")
 WORDS = re.compile(r"[^\W\d_]+")
 #: Characters around a proposal that are read for its neighbouring words.
 AROUND = 40
+#: Thresholds are whole multiples of 1 / STEPS.
+STEPS = 10_000
 PROPOSAL = "struct<kind:int,start:int,end:int,sure:boolean,before:string,after:string,shape:array<float>>"
 SPAN = "struct<kind:int,start:int,end:int>"
 
@@ -155,81 +156,99 @@ def read_text(text: str | None) -> tuple[list, list]:
 
 
 class Judge:
-    """Boosted trees over shapes and neighbouring words, and the lowest
+    """Boosted trees over shapes and neighbouring words, and the lowest step of
     probability at which a proposal of each kind is taken."""
 
-    def __init__(self, words: dict[str, float], trees: TreeEnsemble | None, least: list[float]):
+    def __init__(self, words: dict[str, float], trees: TreeEnsemble | None, least: list[int]):
         self.words, self.trees, self.least = words, trees, least
 
     def features(self, found: list) -> np.ndarray:
         near = [[self.words.get("<" + f["before"], 0.0), self.words.get(">" + f["after"], 0.0)] for f in found]
         return np.hstack([np.array([f["shape"] for f in found], float), near])
 
-    def probabilities(self, found: list) -> np.ndarray:
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
         count = len(self.trees.trees)
-        return 1 / (1 + np.exp(-2 * self.trees.margins(self.features(found), [count])[count]))
+        return 1 / (1 + np.exp(-2 * self.trees.margins(x, [count])[count]))
+
+    def steps(self, x: np.ndarray) -> np.ndarray:
+        return np.floor(self.probabilities(x) * STEPS).astype(int)
 
     def chosen(self, found: list) -> list[tuple[int, int, int]]:
         """Proposals above their threshold, the likeliest first, without overlap."""
         found = [f for f in found if not f["sure"]]
         if self.trees is None or not found:
             return []
-        likely = self.probabilities(found)
+        x = self.features(found)
+        likely, steps = self.probabilities(x), self.steps(x)
         taken: list[tuple[int, int, int]] = []
         for i in np.argsort(-likely, kind="stable"):
             kind, start, end = found[i]["kind"], found[i]["start"], found[i]["end"]
-            if likely[i] >= self.least[kind] and all(end <= s or start >= e for _, s, e in taken):
+            if steps[i] >= self.least[kind] and all(end <= s or start >= e for _, s, e in taken):
                 taken.append((kind, start, end))
         return taken
 
 
-def word_weights(examples: list, least: int = 5) -> dict[str, float]:
+def word_weights(examples: DataFrame, least: int = 5) -> dict[str, float]:
     """How much likelier words stand beside sure spans than beside others:
     log ratios, for words seen at least ``least`` times."""
-    counts = {True: Counter(), False: Counter()}
-    for f in examples:
-        counts[f["sure"]].update(("<" + f["before"], ">" + f["after"]))
-    both = counts[True] + counts[False]
-    share = {side: sum(c.values()) + len(both) for side, c in counts.items()}
-    return {
-        w: float(np.log((counts[True][w] + 1) / share[True] * share[False] / (counts[False][w] + 1)))
-        for w, n in both.items()
-        if n >= least
-    }
-
-
-def fit_judge(spark: SparkSession, examples: list, precision: float, trees: int, depth: int) -> Judge:
-    """Learn from one half of the examples, set thresholds with the other."""
-    learned, held_out = examples[::2], examples[1::2]
-    if len({f["sure"] for f in learned}) < 2:
+    sides = F.explode(F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after")))
+    counts = examples.select("sure", "n", sides.alias("word")).groupBy("word").agg(
+        F.sum(F.when(F.col("sure"), F.col("n")).otherwise(0)).alias("yes"),
+        F.sum(F.when(F.col("sure"), 0).otherwise(F.col("n"))).alias("no"),
+    )
+    counts = cut_lineage(counts)
+    size = counts.agg(*[(F.coalesce(F.sum(c), F.lit(0)) + F.count(F.lit(1))).alias(c) for c in ("yes", "no")]).first()
+    often = counts.where(F.col("yes") + F.col("no") >= least).collect()
+    return {r.word: float(np.log((r.yes + 1) / size.yes * size.no / (r.no + 1))) for r in often}
+
+
+def fit_judge(examples: DataFrame, precision: float, trees: int, depth: int) -> Judge:
+    """Learn from one half of the examples, set thresholds with the other.
+
+    ``examples`` has a row for every different proposal with the number ``n``
+    of its occurrences, and ``learn`` tells the halves apart."""
+    spark = examples.sparkSession
+    learned = examples.where("learn")
+    if learned.select("sure").distinct().count() < 2:
         return Judge({}, None, [])
     judge = Judge(word_weights(learned), None, [])
-    rows = [(x.tolist(), float(f["sure"])) for x, f in zip(judge.features(learned), learned)]
-    table = spark.createDataFrame(rows, "x array<double>, label double").coalesce(1)
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, minInstancesPerNode=5).fit(
-        cut_lineage(table.select("label", array_to_vector("x").alias("features")))
-    )
+
+    @F.pandas_udf("array<double>")
+    def features(before: pd.Series, after: pd.Series, shape: pd.Series) -> pd.Series:
+        found = [{"before": b, "after": a, "shape": s} for b, a, s in zip(before, after, shape)]
+        return pd.Series(list(judge.features(found)), dtype=object)
+
+    counted = examples.withColumn("x", features("before", "after", "shape"))
+    counted = cut_lineage(counted.groupBy("learn", "kind", "sure", "x").agg(F.sum("n").cast("double").alias("n")))
+    table = counted.where("learn").select(F.col("sure").cast("double").alias("label"), array_to_vector("x").alias("features"), "n")
+    size = table.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")).first()
+    # a leaf stands for five proposals or more, equal ones counted
+    fitted = GBTClassifier(
+        maxIter=trees, maxDepth=depth, seed=7, weightCol="n", minWeightFractionPerNode=min(5 / size.n, 0.49)
+    ).fit(compact(table, size.rows))
     folder = os.path.join(ensure_checkpoint_dir(spark), f"personal-data-{uuid.uuid4().hex}")
     fitted.write().save(folder)
-    judge.trees = TreeEnsemble.from_saved(spark, folder, len(rows[0][0]))
+    judge.trees = TreeEnsemble.from_saved(spark, folder, fitted.numFeatures)
     warehouse.remove_folder(spark, folder)
-    likely = judge.probabilities(held_out) if held_out else np.zeros(0)
+
+    @F.pandas_udf("int")
+    def step(x: pd.Series) -> pd.Series:
+        return pd.Series(judge.steps(np.stack(x)) if len(x) else [], dtype="int32")
+
+    # at most STEPS + 1 rows a kind, however many proposals
+    held_out = counted.where("NOT learn").groupBy("kind", step("x").alias("step"))
+    found = held_out.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("sure").cast("int")).alias("sure")).toPandas()
     for kind in range(len(KINDS)):
-        own = np.array([f["kind"] == kind for f in held_out], bool)
-        sure = np.array([f["sure"] for f in held_out], bool)[own]
-        order = np.argsort(-likely[own])
-        right = np.cumsum(sure[order]) / np.arange(1, len(order) + 1)
-        # equal probabilities stand or fall together
-        last = np.append(np.diff(likely[own][order]) != 0, True)[: len(order)]
-        good = np.flatnonzero((right >= precision) & last & (np.arange(len(order)) >= 9))
-        judge.least.append(float(likely[own][order][good[-1]]) if len(good) else 2.0)
+        own = found[found["kind"] == kind].sort_values("step", ascending=False)
+        taken = own["n"].cumsum()
+        good = own["step"][(own["sure"].cumsum() >= precision * taken) & (taken >= 10)]
+        judge.least.append(int(good.iloc[-1]) if len(good) else STEPS + 1)
     return judge
 
 
 def find_personal_data(
     docs: DataFrame,
     precision: float = 0.9,
-    max_examples: int = 20_000,
     trees: int = 20,
     depth: int = 4,
     id_col: str = "doc_id",
@@ -242,11 +261,11 @@ def find_personal_data(
     has every span of the strict formats, which may overlap between kinds.
     ``added`` has further spans that resemble them, overlapping no other.
 
-    The trees learn from at most ``max_examples`` proposals, chosen by a
-    hash, in which those of strict format count as personal and all others as
-    not.  A kind's threshold is the lowest at which at least ``precision`` of
-    the proposals taken among held-out examples are of strict format; a kind
-    that never gets there, or has fewer than ten examples, adds nothing.
+    The trees learn from one half of all proposals, dealt by a hash; those of
+    strict format count as personal and all others as not.  A kind's threshold
+    is the lowest at which at least ``precision`` of the proposals taken in the
+    other half are of strict format; a kind that never gets there, or has fewer
+    than ten proposals in that half, adds nothing.
     Null and empty texts have no spans, repeated rows are read each, and
     other columns are ignored."""
 
@@ -256,15 +275,10 @@ def find_personal_data(
 
     parts = docs.select(F.col(id_col), read(F.col(text_col)).alias("read")).select(id_col, "read.sure", "read.found")
     parts = cut_lineage(parts)
-    every = parts.where("size(found) > 0").select(F.explode("found").alias("f")).select("f.*")
-    # sure ones are rare beside numbers of all sorts, so each side gets its half
-    order = [F.xxhash64("kind", "start", "end", "before", "after"), "kind", "start", "end", "before", "after", "shape"]
-    sides = [every.where(F.col("sure") == side).orderBy(*order).limit(max_examples // 2) for side in (True, False)]
-    examples = sorted(
-        (r.asDict() for side in sides for r in side.collect()),
-        key=lambda r: (r["start"] * 2_654_435_761 % 2**32, r["end"], r["kind"], r["before"], r["after"]),
-    )
-    judge = fit_judge(docs.sparkSession, examples, precision, trees, depth)
+    every = parts.where("size(found) > 0").select(id_col, F.explode("found").alias("f")).select(id_col, "f.*")
+    learn = F.xxhash64(id_col, "kind", "start", "end") % 2 == 0
+    different = every.groupBy(learn.alias("learn"), "kind", "sure", "before", "after", "shape")
+    judge = fit_judge(cut_lineage(different.agg(F.count(F.lit(1)).alias("n"))), precision, trees, depth)
 
     @F.pandas_udf(f"array<{SPAN}>")
     def choose(found: pd.Series) -> pd.Series:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import personal_data as pd_
 
@@ -77,6 +78,24 @@ def test_numbers_like_sure_ones_are_added(docs):
     assert clean[0].startswith("please call <phone> today, é order ")
 
 
+def test_every_proposal_is_learned_from(spark, monkeypatch):
+    """Half of more proposals than a sample would hold, and all in the other
+    half, on invented phone numbers."""
+    seen = []
+
+    def fit(examples, *options):
+        seen.append({r.learn: r.n for r in examples.groupBy("learn").agg(F.sum("n").alias("n")).collect()})
+        return pd_.Judge({}, None, [])
+
+    monkeypatch.setattr(pd_, "fit_judge", fit)
+    text = F.concat(F.repeat(F.lit("call +1 555 010 0199 now. "), 30), F.lit("order 555 010 019"))
+    docs = spark.range(1_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    pd_.find_personal_data(docs)
+    proposals = len(pd_.read_text(docs.first().text)[1])
+    assert sum(seen[0].values()) == 1_000 * proposals > 20_000
+    assert min(seen[0].values()) > 450 * proposals
+
+
 def test_nothing_to_learn_from(spark, docs):
     assert pd_.find_personal_data(docs.limit(0)).collect() == []
     few = docs.where("doc_id IN (300, 301, 303)")
