@@ -58,3 +58,13 @@ def test_batch_lateness_does_not_depend_on_the_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == tokyo
+
+
+def test_dimensions_are_not_gathered_for_an_upsert(spark, tmp_path):
+    """Also not a small one that Spark would send to every task by itself."""
+    spark.range(10).selectExpr("id AS CustomerID", "'France' AS Country").write.parquet(str(tmp_path / "dim"))
+    dim = spark.read.parquet(str(tmp_path / "dim"))
+    delivered = spark.range(5, 15).selectExpr("id AS CustomerID", "'Spain' AS Country")
+    added = dimensions.insert_if_absent(dim, delivered, "CustomerID")
+    assert sorted(r.CustomerID for r in added.collect()) == [10, 11, 12, 13, 14]
+    assert "Broadcast" not in plan_text(added)
