@@ -34,6 +34,9 @@ OPTIONS = {
     "nullValue": "\\N",
 }
 
+#: A file with line breaks inside values is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
 
 def _texts(df: DataFrame, change) -> DataFrame:
     """``df`` with ``change`` applied to its string columns."""
@@ -44,7 +47,7 @@ def _texts(df: DataFrame, change) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     df = _texts(df, lambda text: F.regexp_replace(text, r"^(\\+N)\z", r"\\$1"))
-    df.write.mode("overwrite").options(**OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 

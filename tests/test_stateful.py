@@ -212,3 +212,12 @@ def test_csv_export_reads_back_exactly(spark):
     path = os.path.join(folder, "sales_summary")
     csv_exports.write_csv(df, path)
     assert rows_of(csv_exports.read_csv(spark, path, schemas.SALES_SUMMARY)) == rows_of(df)
+
+
+def test_long_exports_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "ROWS_PER_FILE", 100)
+    rows = spark.range(0, 1_000, 1, 1).selectExpr("id", "concat('line\\n', id) AS text")
+    csv_exports.write_csv(rows, str(tmp_path / "rows"))
+    files = [f for f in os.listdir(tmp_path / "rows") if f.endswith(".csv")]
+    assert len(files) == 10
+    assert rows_of(csv_exports.read_csv(spark, str(tmp_path / "rows"), rows.schema)) == rows_of(rows)
