@@ -6,7 +6,7 @@ import pytest
 
 from basketry.operators import churn, dimensions, marts
 from basketry.operators.cleaning import clean_transactions
-from basketry.plans import churn_data, marts as mart_jobs
+from basketry.plans import churn_data, churn_model, marts as mart_jobs, segmentation
 from basketry.sources import tables
 from conftest import rows_of
 
@@ -68,3 +68,17 @@ def test_dimensions_are_not_gathered_for_an_upsert(spark, tmp_path):
     added = dimensions.insert_if_absent(dim, delivered, "CustomerID")
     assert sorted(r.CustomerID for r in added.collect()) == [10, 11, 12, 13, 14]
     assert "Broadcast" not in plan_text(added)
+
+
+@pytest.mark.parametrize("job", [segmentation.segment_customers, churn_model.train_churn_model], ids=lambda f: f.__name__)
+def test_rules_are_checked_without_reading_the_lines_again(spark, small_dir, monkeypatch, job):
+    class Checked(Exception):
+        pass
+
+    def validate(rfm, *rules, **options):
+        raise Checked(plan_text(rfm))
+
+    monkeypatch.setattr(segmentation.quality, "validate", validate)
+    with pytest.raises(Checked) as seen:
+        job(spark, small_dir)
+    assert "invoice_lines" not in str(seen.value) and "Aggregate" not in str(seen.value)
