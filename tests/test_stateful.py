@@ -35,6 +35,20 @@ def test_increments_resume_after_a_stop(spark, small_dir, fresh):
     assert rows_of(wh.dimension_upsert(spark, small_dir)) == sql_rows(small_dir, wh.DIMENSION_UPSERT_SQL)
 
 
+def test_no_batch_gathers_a_dimension(spark, small_dir, fresh, monkeypatch):
+    plans = []
+
+    def insert(*tables, real=wh.dimensions.insert_if_absent):
+        added = real(*tables)
+        plans.append(added._jdf.queryExecution().executedPlan().toString())
+        return added
+
+    monkeypatch.setattr(wh.dimensions, "insert_if_absent", insert)
+    fact = wh.incremental_fact_load(spark, small_dir)
+    batches = fact.where("BatchId IS NOT NULL").select("BatchId").distinct().count()
+    assert len(plans) >= 2 * batches > 0 and not any("Broadcast" in p for p in plans)
+
+
 def test_full_reload_is_idempotent(spark, small_dir, fresh):
     first = rows_of(wh.ingest_star_schema(spark, small_dir))
     second = rows_of(wh.ingest_star_schema(spark, small_dir))
