@@ -34,7 +34,10 @@ def first_seen(
 
 
 def customer_dimension(clean: DataFrame) -> DataFrame:
-    return first_seen(clean, "CustomerID", "Country")
+    """The smallest row of a group is found by sorting, so the many lines of an
+    invoice are first reduced to the earliest, which needs no sort."""
+    invoices = clean.groupBy("CustomerID", "InvoiceNo", "Country").agg(F.min("InvoiceDate").alias("InvoiceDate"))
+    return first_seen(invoices, "CustomerID", "Country")
 
 
 def product_dimension(clean: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.functions import labels
 from basketry.functions.dates import month_label, period_index
-from basketry.operators import dimensions, marts
+from basketry.operators import dimensions
 from basketry.plans import churn_model, marts as mart_jobs, segmentation
-from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines
+from basketry.plans.common import CLEAN_LINES_CTE, RFM_BASE_CTE, RFM_RECENCY_CTE, clean_lines, saved_rfm
 from basketry.session import workspace
 from basketry.sources import csv_exports, warehouse
 
@@ -56,9 +56,8 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchasing customer with country, RFM, band, segment,
     persona and churn risk; writes the table for BI.  All inputs have one
     row per customer, so the joins are key-aligned shuffles without skew."""
-    clean = clean_lines(spark, data_dir)
-    rfm = marts.rfm_recency(clean)
-    country = dimensions.customer_dimension(clean)
+    rfm = saved_rfm(spark, data_dir)
+    country = dimensions.customer_dimension(clean_lines(spark, data_dir))
     segments = segmentation.current_segments(spark, data_dir)
     personas = segmentation.personas_for(segments, segmentation.current_profiles(spark, data_dir)).select(
         "CustomerID", "Cluster", "Persona"

@@ -6,7 +6,7 @@ import pytest
 
 from basketry.operators import churn, dimensions, marts
 from basketry.operators.cleaning import clean_transactions
-from basketry.plans import churn_data, churn_model, marts as mart_jobs, segmentation
+from basketry.plans import churn_data, churn_model, common, marts as mart_jobs, segmentation
 from basketry.sources import tables
 from conftest import rows_of
 
@@ -82,3 +82,8 @@ def test_rules_are_checked_without_reading_the_lines_again(spark, small_dir, mon
     with pytest.raises(Checked) as seen:
         job(spark, small_dir)
     assert "invoice_lines" not in str(seen.value) and "Aggregate" not in str(seen.value)
+
+
+def test_lines_are_not_sorted_for_the_customer_dimension(spark, small_dir):
+    aggregates = [line for line in plan_text(mart_jobs.customer_dimension(spark, small_dir)).splitlines() if "Aggregate(" in line or "Aggregate (" in line]
+    assert "HashAggregate" in aggregates[-1]  # the one next to the scan
