@@ -74,6 +74,16 @@ def test_silhouette_estimate_within_three_percent(spark, blobs):
     assert estimate == pytest.approx(exact, rel=0.03)
 
 
+def test_trees_are_fitted_in_tasks_of_bounded_size(spark, monkeypatch):
+    class Pipeline:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(cm, "gbt_pipeline", lambda *parameters: Pipeline())
+    customers = spark.range(0, 190_000, 1, 8).selectExpr("id AS Recency", "id AS Frequency", "id AS MonetaryValue")
+    assert cm.fit(customers, 3, 0.1, 50) == 4 and cm.fit(customers.limit(10), 3, 0.1, 50) == 1
+
+
 def test_pca_components_match_numpy(spark):
     rng = np.random.default_rng(9)
     base = rng.normal(size=(300, 3)) @ np.array([[2.0, 0.5, 0.0], [0.0, 1.0, 0.3], [0.0, 0.0, 0.2]])
