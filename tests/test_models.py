@@ -74,6 +74,17 @@ def test_silhouette_estimate_within_three_percent(spark, blobs):
     assert estimate == pytest.approx(exact, rel=0.03)
 
 
+def test_cells_hold_every_customer(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(0, 1, (600, 3)), rng.normal(1.5, 1, (300, 3))])
+    df = spark.createDataFrame([(i, int(i >= 600), *map(float, r)) for i, r in enumerate(x)], ["CustomerID", "Cluster", *Z])
+    cells = seg.cluster_cells(df, "Cluster", Z, 200).toPandas()
+    assert len(cells) < 220 and cells.n.sum() == 900
+    assert np.allclose(np.average(cells[Z], weights=cells.n, axis=0), x.mean(axis=0))
+    exact = seg.silhouette(df).first().silhouette
+    assert seg.silhouette(df, exact_rows=10, per_cluster=100).first().silhouette == pytest.approx(exact, rel=0.02)
+
+
 def test_trees_are_fitted_in_tasks_of_bounded_size(spark, monkeypatch):
     class Pipeline:
         def fit(self, rows):
