@@ -87,3 +87,17 @@ def test_rules_are_checked_without_reading_the_lines_again(spark, small_dir, mon
 def test_lines_are_not_sorted_for_the_customer_dimension(spark, small_dir):
     aggregates = [line for line in plan_text(mart_jobs.customer_dimension(spark, small_dir)).splitlines() if "Aggregate(" in line or "Aggregate (" in line]
     assert "HashAggregate" in aggregates[-1]  # the one next to the scan
+
+
+def test_population_is_computed_once_for_a_split(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    labelled = spark.range(100).selectExpr("id AS CustomerID", "int(id % 2) AS is_churned").mapInPandas(count, "CustomerID long, is_churned int")
+    split = churn.stratified_split(labelled, "is_churned", "CustomerID")
+    assert split.where("split = 'test'").count() == 20
+    assert computed.value == 100
