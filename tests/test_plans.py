@@ -89,6 +89,18 @@ def test_lines_are_not_sorted_for_the_customer_dimension(spark, small_dir):
     assert "HashAggregate" in aggregates[-1]  # the one next to the scan
 
 
+@pytest.mark.parametrize("job", [segmentation.standardize_features, churn_model.score_customer_base], ids=lambda f: f.__name__)
+def test_saved_sums_replace_the_lines(spark, small_dir, monkeypatch, job):
+    common.saved_rfm(spark, small_dir)
+    churn_model.ensure_churn_model(spark, small_dir)
+
+    def read(*args):
+        raise AssertionError("the lines are read again")
+
+    monkeypatch.setattr(tables, "invoice_lines", read)
+    assert job(spark, small_dir).count() == common.saved_rfm(spark, small_dir).count()
+
+
 def test_population_is_computed_once_for_a_split(spark):
     computed = spark.sparkContext.accumulator(0)
 
