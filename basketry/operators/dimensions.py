@@ -36,7 +36,8 @@ def first_seen(
 def customer_dimension(clean: DataFrame) -> DataFrame:
     """The smallest row of a group is found by sorting, so the many lines of an
     invoice are first reduced to the earliest, which needs no sort."""
-    invoices = clean.groupBy("CustomerID", "InvoiceNo", "Country").agg(F.min("InvoiceDate").alias("InvoiceDate"))
+    earliest = F.when(~F.bool_or(F.col("InvoiceDate").isNull()), F.min("InvoiceDate"))  # no date comes before any date
+    invoices = clean.groupBy("CustomerID", "InvoiceNo", "Country").agg(earliest.alias("InvoiceDate"))
     return first_seen(invoices, "CustomerID", "Country")
 
 

@@ -89,6 +89,12 @@ def test_lines_are_not_sorted_for_the_customer_dimension(spark, small_dir):
     assert "HashAggregate" in aggregates[-1]  # the one next to the scan
 
 
+def test_country_of_a_customer_with_undated_lines(spark):
+    lines = [(1, "5", "2011-01-02", "France"), (1, "4", "2011-01-01", "Spain"), (1, "5", None, "France"), (2, "7", "2011-01-01", None)]
+    clean = spark.createDataFrame(lines, "CustomerID long, InvoiceNo string, InvoiceDate string, Country string")
+    assert rows_of(dimensions.customer_dimension(clean)) == rows_of(dimensions.first_seen(clean, "CustomerID", "Country")) == [(1, "France"), (2, None)]
+
+
 @pytest.mark.parametrize("job", [segmentation.standardize_features, churn_model.score_customer_base], ids=lambda f: f.__name__)
 def test_saved_sums_replace_the_lines(spark, small_dir, monkeypatch, job):
     common.saved_rfm(spark, small_dir)
