@@ -12,6 +12,7 @@ connected group one line stays.
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ SORTS = 256
 KEYS = [f"key{i}" for i in range(4 + WINDOWS)]
 #: Words that are written anew in one line and in the other, few before many.
 STEPS = sorted(((i, j) for i in range(7) for j in range(7) if i or j), key=sum)
+#: Characters of the longest lines whose edits are counted for ``PAIRS`` pairs
+#: at a time, and the number of such pairs that are gathered before.
+PAIR_CHARS, PAIRS, WAITING = 4_096, 32, 512
 #: Lines, and characters of lines, that are compared with each other in a task.
 GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
 #: Up to so many places of lines (24 bytes each) are broadcast.
@@ -176,15 +180,21 @@ def line_marks(lines: pd.Series) -> pd.DataFrame:
     return pd.concat(found, ignore_index=True) if found else pd.DataFrame({n: [] for n in ["name", *KEYS]}, dtype="int64")
 
 
-def within_edits(x: str, y: str, most: int) -> bool:
-    """Whether at most ``most`` edits turn one text into the other, by bit
-    vectors (Myers 1999) over what differs between their ends."""
+def without_equal_ends(x: str, y: str) -> tuple[str, str]:
+    """What differs between two texts, both read backwards or both not."""
     for _ in range(2):  # equal characters at the start, then at the end
         low, high = 0, min(len(x), len(y))
         while low < high:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if x[low:middle] == y[low:middle] else (low, middle - 1)
         x, y = x[low:][::-1], y[low:][::-1]
+    return x, y
+
+
+def within_edits(x: str, y: str, most: int) -> bool:
+    """Whether at most ``most`` edits turn one text into the other, by bit
+    vectors (Myers 1999) over what differs between their ends."""
+    x, y = without_equal_ends(x, y)
     if max(len(x), len(y)) <= most or abs(len(x) - len(y)) > most or not x or not y:
         return max(len(x), len(y)) <= most
     places: dict[str, int] = {}
@@ -204,6 +214,55 @@ def within_edits(x: str, y: str, most: int) -> bool:
     return edits <= most
 
 
+def pairs_within_edits(pairs: list[tuple[str, str]], most: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs of about the same length at once.
+
+    The bit vectors only hold the places of the longer text that ``most`` edits
+    allow beside a place of the shorter one (Hyyro 2003), and those of all pairs
+    lie in one long number, each with a spare bit for what is carried over."""
+    pairs = [(x, y) if len(x) <= len(y) else (y, x) for x, y in pairs]
+    sizes = np.array([(len(x), len(y)) for x, y in pairs])
+    ahead = sizes[:, 1] - sizes[:, 0]
+    before = np.maximum(most - ahead, 0) // 2
+    width, steps = int((ahead + 2 * before).max() + 9) // 8, int(sizes[:, 0].max())  # bytes of a pair, places
+    equal = np.empty((steps, len(pairs), width), np.uint8)
+    for i, (x, y) in enumerate(pairs):
+        x = np.frombuffer(x.ljust(steps).encode("utf-32-le"), "<u4")
+        y = np.frombuffer((" " * before[i] + y).ljust(steps + 8 * width)[: steps + 8 * width].encode("utf-32-le"), "<u4")
+        beside = np.lib.stride_tricks.sliding_window_view(y, 8 * width)[:steps]
+        equal[:, i] = np.packbits(beside == x[:, None], axis=1, bitorder="little")
+
+    def number(parts) -> int:
+        return int.from_bytes(b"".join(int(part).to_bytes(width, "little") for part in parts), "little")
+
+    every = number([(1 << 8 * width - 1) - 1] * len(pairs))
+    less = number((1 << int(n)) - 1 for n in before)  # where the distance falls or grows from one place to the next
+    more, free = every ^ less, []
+    for step in equal:
+        same = int.from_bytes(step.tobytes(), "little")
+        across = ((same & more) + more ^ more | same | less) & every
+        free.append(across.to_bytes(width * len(pairs), "little"))  # steps in both texts that take no edit
+        up, down, across = less | every ^ (across | more), more & across, across >> 1
+        more, less = down | every ^ (across | up) & every, across & up
+    place, pair = before + ahead, np.arange(len(pairs))
+    free = np.frombuffer(b"".join(free), np.uint8).reshape(equal.shape)[:, pair, place // 8] >> place % 8 & 1
+    edits = ahead + ((free == 0) & (np.arange(steps)[:, None] < sizes[:, 0])).sum(0)
+    return edits <= most
+
+
+def all_within_edits(x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """``within_edits`` for each pair of texts."""
+    pairs = [without_equal_ends(*pair) for pair in zip(x, y)]
+    longest = np.array([max(map(len, pair)) for pair in pairs], np.int64)
+    found = longest <= most
+    order = np.flatnonzero(~found)
+    order = order[np.argsort(longest[order], kind="stable")]
+    for part in np.split(order, range(PAIRS, len(order), PAIRS)):
+        if len(part):
+            found[part] = pairs_within_edits([pairs[i] for i in part], most[part])
+    return found
+
+
 def letter_counts(lines: np.ndarray) -> np.ndarray:
     """How often the letters of 32 sorts occur in each line."""
     codes = (np.frombuffer(line.encode("utf-32-le"), "<u4") & 31 for line in lines)
@@ -242,40 +301,57 @@ def near_rewrite(a: list[str], b: list[str], most: int) -> bool:
     return edits + sum(len(word) + 1 for word in a[i:] + b[j:]) <= most
 
 
-def alike(x: str, y: str, most: int) -> bool:
+def alike(x: tuple[list[str], Counter], y: tuple[list[str], Counter], most: int) -> bool | None:
     """Whether two thirds of the longer line's words are in the other, and at
-    most ``most`` edits turn one into the other."""
-    a, b = x.split(" "), y.split(" ")
-    if 3 * (Counter(a) & Counter(b)).total() < 2 * max(len(a), len(b)):
+    most ``most`` edits turn one into the other; none if these must be counted.
+    Lines are given by their words and how often each occurs."""
+    (a, in_a), (b, in_b) = x, y
+    if 3 * sum(min(n, in_b[word]) for word, n in in_a.items() if word in in_b) < 2 * max(len(a), len(b)):
         return False
     if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= most:
         return True  # even if every word that differs is written anew
-    return near_rewrite(a, b, most) or within_edits(x, y, most)
+    return near_rewrite(a, b, most) or None
 
 
-def similar_lines(groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_similarity: float) -> pd.DataFrame:
+def similar_lines(
+    groups: np.ndarray, names: np.ndarray, lines: np.ndarray, min_similarity: float, earlier: np.ndarray | None = None
+) -> pd.DataFrame:
     """Links (a, b) that connect the lines that are similar enough within each
-    group, directly or by others."""
+    group, directly or by others.  Lines that share a number in their rows of
+    ``earlier``, 0 aside, are compared elsewhere."""
     order = np.lexsort((np.unique(lines, return_inverse=True)[1], groups))
     groups, lines = groups[order], lines[order]
+    earlier = np.zeros((len(lines), 0), np.int64) if earlier is None else earlier[order]
     values, place = np.unique(names[order], return_inverse=True)
     lengths, counts = np.array([len(line) for line in lines]), letter_counts(lines)
     prints, sizes, words = fingerprints(lines)
     new = np.flatnonzero(np.diff(groups)) + 1
     ends = np.repeat(np.append(new, len(groups)), np.diff([0, *new, len(groups)]))
+    split = cache(lambda i: (parts := lines[i].split(" "), Counter(parts)))  # a line meets many others
     root, first, step = np.arange(len(values)), np.arange(len(groups)), 1
-    while len(first := first[first + step < ends[first]]):  # those with another line that far on in their group
+    waiting = np.zeros((3, 0), np.int64)  # pairs whose edits must be counted, and how many they may be
+    while len(first := first[first + step < ends[first]]) or waiting.size:  # those with another line that far on in their group
+        if waiting.shape[1] >= WAITING or not len(first):
+            a, b, most = waiting[:, root[place[waiting[0]]] != root[place[waiting[1]]]]
+            same = all_within_edits(lines[a], lines[b], most)
+            root, waiting = unite(root, place[a[same]], place[b[same]]), waiting[:, :0]
         a = first[root[place[first]] != root[place[first + step]]]
         a = a[(sizes[a] <= FEW_WORDS) | (np.bitwise_count(prints[a] ^ prints[a + step]) <= MAX_BITS)]
         # words of the same sort may differ, so this is the most that two lines can share
         shared = np.minimum(words[a], words[a + step]).sum(1)
         a = a[3 * shared >= 2 * np.maximum(sizes[a], sizes[a + step])]
+        met = (earlier[a][:, :, None] == earlier[a + step][:, None]) & (earlier[a] != 0)[:, :, None]
+        a = a[~met.any((1, 2))]
         most = (np.maximum(lengths[a], lengths[a + step]) * (1 - min_similarity) + 1e-9).astype(np.int64)
         # an edit changes the counts of two sorts of letters by one at most
         near = np.abs(counts[a] - counts[a + step]).sum(1) <= 2 * most
         a, most = a[near], most[near]
-        same = np.array([alike(lines[i], lines[i + step], m) for i, m in zip(a, most.tolist())], bool)
-        root = unite(root, place[a[same]], place[a[same] + step])
+        same = np.array([alike(split(i), split(i + step), m) for i, m in zip(a.tolist(), most.tolist())], float)
+        unknown = np.isnan(same)
+        for i in np.flatnonzero(unknown & (np.maximum(lengths[a], lengths[a + step]) > PAIR_CHARS)):
+            same[i], unknown[i] = within_edits(lines[a[i]], lines[a[i] + step], int(most[i])), False
+        root = unite(root, place[a[same == 1]], place[a[same == 1] + step])
+        waiting = np.hstack([waiting, [a[unknown], a[unknown] + step, most[unknown]]])
         step += 1
     linked = np.flatnonzero(root != np.arange(len(root)))
     return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
@@ -311,7 +387,7 @@ def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> D
     # where the same lines share several fingerprints, they meet once
     shared = shared.groupBy("lines", "members0", "members1").agg(F.min("key").alias("key")).select("key")
     keyed = cut_lineage(keyed.join(shared, "key"))
-    wanted = keyed.select("name").distinct()
+    wanted = keyed.groupBy("name").agg(F.collect_list("key").alias("keys"))
     places = cut_lineage(distinct.join(wanted, "name").select("name", "first.document", "first.position"))
     lines = cut_lineage(texts_of(places, docs))
 
@@ -325,14 +401,18 @@ def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> D
         keyed.join(sizes, "key")
         .withColumn("block", block)
         .withColumn("other", F.explode(others))
-        .select("name", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
-        .join(lines, "name")
+        .select("name", "key", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
+        .join(lines.join(wanted, "name"), "name")
+        # lines that share several fingerprints are compared where they share the smallest
+        .withColumn("earlier", F.filter("keys", lambda key: key < F.col("key")))
+        .drop("key", "keys")
     )
     total = sized.agg(F.count("*"), F.sum("chars")).first()
     tasks = 1 + total[0] * 4 // GROUP_LINES // 16 + (total[1] or 0) // GROUP_CHARS
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        return similar_lines(*(part[c].to_numpy() for c in ("meeting", "name", "line")), min_similarity)
+        earlier = np.array([np.pad(keys, (0, len(KEYS) - len(keys))) for keys in part["earlier"]], np.int64)
+        return similar_lines(*(part[c].to_numpy() for c in ("meeting", "name", "line")), min_similarity, earlier)
 
     dealt = meeting.withColumn("task", F.pmod("meeting", F.lit(tasks)))
     return dealt.groupBy("task").applyInPandas(compare, "a long, b long")

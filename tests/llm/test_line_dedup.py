@@ -31,6 +31,28 @@ def test_edit_distances():
             assert line_dedup.within_edits(x, y, most) == (distance <= most), (x, y, most)
 
 
+def test_edit_distances_of_many_pairs_at_once():
+    rng = random.Random(6)
+    for letters, size in (("abc", 12), ("aé一😀", 30), ("abcdefgh ", 90)):
+        x = ["".join(rng.choices(letters, k=rng.randint(0, size))) for _ in range(150)]
+        y = [t.replace("a", "bc", rng.randint(0, 9)) if rng.random() < 0.7 else rng.choice(x) for t in x]
+        distances = np.array([edits(*pair) for pair in zip(x, y)])
+        for change in (-2, -1, 0, 1, 5):
+            most = np.maximum(distances + change, 0)
+            want = (distances <= most).tolist()
+            assert line_dedup.pairs_within_edits(list(zip(x, y)), most).tolist() == want
+            assert line_dedup.all_within_edits(np.array(x, object), np.array(y, object), most).tolist() == want
+
+
+def test_lines_that_share_several_fingerprints_are_compared_once():
+    lines = np.array(["one two three four five", "one two three four fives"] * 2, object)
+    groups, names = np.array([3, 3, 8, 8]), np.array([1, 2, 1, 2])
+    earlier = np.array([[0, 0], [0, 0], [3, 0], [0, 3]])
+    assert len(line_dedup.similar_lines(groups, names, lines, 0.8, earlier)) == 1
+    assert len(line_dedup.similar_lines(groups[2:], names[2:], lines[2:], 0.8, earlier[2:])) == 0
+    assert len(line_dedup.similar_lines(groups[2:], names[2:], lines[2:], 0.8, earlier[:2])) == 1
+
+
 def test_marks_do_not_depend_on_the_batch():
     lines = ["a a a b", "", "One two  three", " \t", "w " * 70_000 + "x", "É é", "one TWO three", " ".join("abcdefghijklmnopq")]
     together = line_dedup.line_marks(pd.Series(lines))
