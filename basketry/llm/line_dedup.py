@@ -12,7 +12,7 @@ connected group one line stays.
 from __future__ import annotations
 
 from collections import Counter
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,9 @@ STEPS = sorted(((i, j) for i in range(7) for j in range(7) if i or j), key=sum)
 PAIR_CHARS, PAIRS, WAITING = 4_096, 32, 512
 #: Lines, and characters of lines, that are compared with each other in a task.
 GROUP_LINES, GROUP_CHARS = 4_096, 1 << 24
+#: Characters of lines that a task reads at a time, with ``SORTS`` more for each
+#: line, unless one group has more.
+PORTION_CHARS = 1 << 21
 #: Up to so many places of lines (24 bytes each) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -276,8 +279,9 @@ def fingerprints(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     texts = [Text(part) for part in portions if len(part)]
     sizes = np.concatenate([t.sizes for t in texts])
     sorts = np.concatenate([t.words for t in texts]) % np.uint64(SORTS)
-    words = np.bincount(np.repeat(np.arange(len(lines)), sizes) * SORTS + sorts.astype(np.int64), minlength=len(lines) * SORTS)
-    return np.concatenate([majority_bits(t.words, t.sizes) for t in texts]), sizes, words.reshape(-1, SORTS).astype(np.int32)
+    words = np.zeros(len(lines) * SORTS, np.min_scalar_type(sizes.max()))  # most lines are short: a byte for each sort
+    np.add.at(words, np.repeat(np.arange(len(lines)), sizes) * SORTS + sorts.astype(np.int64), words.dtype.type(1))
+    return np.concatenate([majority_bits(t.words, t.sizes) for t in texts]), sizes, words.reshape(-1, SORTS)
 
 
 def near_rewrite(a: list[str], b: list[str], most: int) -> bool:
@@ -318,17 +322,38 @@ def similar_lines(
 ) -> pd.DataFrame:
     """Links (a, b) that connect the lines that are similar enough within each
     group, directly or by others.  Lines that share a number in their rows of
-    ``earlier``, 0 aside, are compared elsewhere."""
-    order = np.lexsort((np.unique(lines, return_inverse=True)[1], groups))
-    groups, lines = groups[order], lines[order]
-    earlier = np.zeros((len(lines), 0), np.int64) if earlier is None else earlier[order]
-    values, place = np.unique(names[order], return_inverse=True)
+    ``earlier``, 0 aside, are compared elsewhere.
+
+    Groups of about the same size are read together, a portion at a time, so
+    that memory does not grow with the number of groups."""
+    earlier = np.zeros((len(lines), 0), np.int64) if earlier is None else earlier
+    values, place = np.unique(names, return_inverse=True)
+    root = np.arange(len(values))
+    _, group, size = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((np.unique(lines, return_inverse=True)[1], group, size[group]))
+    read = np.cumsum([len(line) + SORTS for line in lines[order]])
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))  # of each group
+    portion = read[first] // PORTION_CHARS
+    for part in np.split(order, first[1:][np.diff(portion) > 0]):
+        if len(part):
+            root = unite_similar(root, place[part], group[part], lines[part], min_similarity, earlier[part])
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
+
+
+def unite_similar(
+    root: np.ndarray, place: np.ndarray, groups: np.ndarray, lines: np.ndarray, min_similarity: float, earlier: np.ndarray
+) -> np.ndarray:
+    """``root``, as ``unite`` reads it, after the places of similar lines have
+    been united.  Lines of a group follow each other."""
     lengths, counts = np.array([len(line) for line in lines]), letter_counts(lines)
     prints, sizes, words = fingerprints(lines)
     new = np.flatnonzero(np.diff(groups)) + 1
     ends = np.repeat(np.append(new, len(groups)), np.diff([0, *new, len(groups)]))
-    split = cache(lambda i: (parts := lines[i].split(" "), Counter(parts)))  # a line meets many others
-    root, first, step = np.arange(len(values)), np.arange(len(groups)), 1
+    # a line meets many others; of a group with very long lines, only some are remembered
+    remembered = 2 + 2 * PORTION_CHARS * len(lines) // int(lengths.sum() + 1)
+    split = lru_cache(remembered)(lambda i: (parts := lines[i].split(" "), Counter(parts)))
+    first, step = np.arange(len(groups)), 1
     waiting = np.zeros((3, 0), np.int64)  # pairs whose edits must be counted, and how many they may be
     while len(first := first[first + step < ends[first]]) or waiting.size:  # those with another line that far on in their group
         if waiting.shape[1] >= WAITING or not len(first):
@@ -353,8 +378,7 @@ def similar_lines(
         root = unite(root, place[a[same == 1]], place[a[same == 1] + step])
         waiting = np.hstack([waiting, [a[unknown], a[unknown] + step, most[unknown]]])
         step += 1
-    linked = np.flatnonzero(root != np.arange(len(root)))
-    return pd.DataFrame({"a": values[linked], "b": values[root[linked]]})
+    return root
 
 
 def texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -392,13 +416,12 @@ def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> D
     lines = cut_lineage(texts_of(places, docs))
 
     sized = keyed.join(lines.select("name", F.length("line").alias("chars")), "name")
-    sizes = sized.groupBy("key").agg(
-        F.ceil(F.greatest(F.count("*") / GROUP_LINES, F.sum("chars") / GROUP_CHARS)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("name"), F.greatest("blocks", F.lit(1))).cast("int")
-    others = F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)
+    blocks = F.ceil(F.greatest(F.count("*") / GROUP_LINES, F.sum("chars") / GROUP_CHARS, F.lit(1))).cast("int")
+    sizes = sized.groupBy("key").agg(blocks.alias("blocks"), F.count("*").alias("lines"), F.sum("chars").alias("chars"))
+    block = F.pmod(F.xxhash64("name"), "blocks").cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
     meeting = (
-        keyed.join(sizes, "key")
+        keyed.join(sizes.select("key", "blocks"), "key")
         .withColumn("block", block)
         .withColumn("other", F.explode(others))
         .select("name", "key", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
@@ -407,8 +430,9 @@ def near_lines(distinct: DataFrame, docs: DataFrame, min_similarity: float) -> D
         .withColumn("earlier", F.filter("keys", lambda key: key < F.col("key")))
         .drop("key", "keys")
     )
-    total = sized.agg(F.count("*"), F.sum("chars")).first()
-    tasks = 1 + total[0] * 4 // GROUP_LINES // 16 + (total[1] or 0) // GROUP_CHARS
+    # every line of a crowded group comes once for each of its blocks
+    total = sizes.agg(F.sum(F.col("lines") * F.col("blocks")), F.sum(F.col("chars") * F.col("blocks"))).first()
+    tasks = 1 + (total[0] or 0) // (4 * GROUP_LINES) + (total[1] or 0) // GROUP_CHARS
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         earlier = np.array([np.pad(keys, (0, len(KEYS) - len(keys))) for keys in part["earlier"]], np.int64)

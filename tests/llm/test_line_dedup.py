@@ -3,6 +3,7 @@ the test."""
 
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -134,6 +135,41 @@ def test_one_line_of_every_group_stays(spark, monkeypatch, group):
     assert [line for text in got for line in text.split("\n") if line] == kept
 
 
+def test_memory_does_not_grow_with_the_number_of_groups():
+    rng = random.Random(9)
+    words = [f"word{i}" for i in range(5000)]
+    peaks = []
+    for groups in (3_000, 12_000):
+        lines = [rng.choices(words, k=60) for _ in range(groups)]
+        texts = np.array([" ".join(line) for first in lines for line in (first, [*first[:-1], "changed"])], object)
+        tracemalloc.start()
+        found = line_dedup.similar_lines(np.repeat(np.arange(groups), 2), np.arange(2 * groups), texts, 0.8)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(found) == groups
+    assert peaks[1] < 2 * peaks[0], peaks
+
+
+def test_a_crowded_group_is_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    def rows_of_task(groups, names, lines, min_similarity, earlier):
+        return pd.DataFrame({"a": [len(lines)], "b": [0]})
+
+    sizes = []
+
+    def no_groups(links):
+        sizes.extend(row.a for row in links.collect())
+        return links.selectExpr("a AS node", "b AS component").limit(0)
+
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", 8)
+    monkeypatch.setattr(line_dedup, "similar_lines", rows_of_task)
+    monkeypatch.setattr(line_dedup, "connected_components", no_groups)
+    lines = [f"all of these lines start alike x{i} y{i} z{i} v{i} w{i} u{i}" for i in range(200)]
+    docs = spark.createDataFrame([(1, 1, "\n".join(lines))], "document long, id long, text string")
+    line_dedup.repeated_lines(docs, 0.8)
+    assert sum(sizes) > 200 * 20  # every line meets all others
+    assert max(sizes) <= 200, sorted(sizes)[-5:]
+
+
 def test_defined_cases(spark):
     long = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"{long}\nunique one\n\nx"), (2, f"{long.upper()}\nother"), (3, None), (4, ""), (5, "X\nx"), (5, "X\nx"), (None, "y")]
